@@ -19,3 +19,13 @@ def checked_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Data
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def bounded_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast a table whose row count is bounded by construction.
+
+    Used for the wavelength dimension (at most one row per band column of the
+    header) and the date dimension (four-digit years bound it to 3.66 million
+    rows, and observed spans are a few thousand days).
+    """
+    return F.broadcast(df)

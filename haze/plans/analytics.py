@@ -11,22 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haze.operators.joins import checked_small
+from haze.operators.joins import bounded_broadcast, checked_small
 from haze.operators.stats import box_summary, mean_sd
 from haze.plans.inputs import load_star
 from haze.plans.star import Star
 
 
 def _with_date(star: Star) -> DataFrame:
-    return star.fact.join(checked_small(star.dim_date.select("id_date", "Date", "Year")), "id_date")
+    return star.fact.join(bounded_broadcast(star.dim_date.select("id_date", "Date", "Year")), "id_date")
 
 
 def _with_site(df: DataFrame, star: Star, cols=("AERONET_Site", "Country", "Continent")) -> DataFrame:
-    return df.join(checked_small(star.site_rows.select("id_site", *cols)), "id_site")
+    return df.join(star.sites("id_site", *cols), "id_site")
 
 
 def _with_wavelength(df: DataFrame, star: Star) -> DataFrame:
-    return df.join(checked_small(star.dim_wavelength), "id_wavelength")
+    return df.join(bounded_broadcast(star.dim_wavelength), "id_wavelength")
 
 
 def mean_aod_by_year(star: Star) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haze.functions.clean import finite_or_null, is_finite
-from haze.operators.joins import checked_small
+from haze.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from haze.operators.keys import dense_index, number_small
 from haze.operators.reshape import LONG_COLUMNS, long_readings
 from haze.operators.spatial import assign_countries
@@ -41,6 +41,12 @@ class Star:
     dim_site: DataFrame
     fact: DataFrame
     rejects: DataFrame
+    site_broadcast: bool = True
+
+    def sites(self, *cols: str) -> DataFrame:
+        """Columns of the site rows, broadcast when their checked count allows."""
+        rows = self.site_rows.select(*cols)
+        return F.broadcast(rows) if self.site_broadcast else rows
 
 
 def valid_readings(long: DataFrame) -> DataFrame:
@@ -109,16 +115,18 @@ def build_star(wide: DataFrame, shapes: DataFrame | None = None,
     """
     long = long_readings(wide, cols).persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid_readings(long)
-    dim_wavelength = checked_small(build_dim_wavelength(valid))
-    dim_date = checked_small(build_dim_date(valid))
+    dim_wavelength = bounded_broadcast(build_dim_wavelength(valid).persist(StorageLevel.MEMORY_AND_DISK))
+    dim_date = bounded_broadcast(build_dim_date(valid).persist(StorageLevel.MEMORY_AND_DISK))
     site_rows = build_site_rows(valid, shapes).persist(StorageLevel.MEMORY_AND_DISK)
+    small_sites = site_rows.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
     dim_site = site_rows.select(*DIM_SITE_COLUMNS)
+    site_side = (lambda df: F.broadcast(df)) if small_sites else (lambda df: df)
 
     if site_match == "name":
-        keys = checked_small(site_rows.select("id_site", F.col("AERONET_Site").alias("_site")))
+        keys = site_side(site_rows.select("id_site", F.col("AERONET_Site").alias("_site")))
         matched = valid.join(keys, valid["AERONET_Site"].eqNullSafe(keys["_site"])).drop("_site")
     elif site_match == "location":
-        keys = checked_small(site_rows.select(
+        keys = site_side(site_rows.select(
             "id_site", F.col("AERONET_Site").alias("_site"), F.col("raw_latitude").alias("_lat"),
             F.col("raw_longitude").alias("_lon"), F.col("Elevation").alias("_elev")))
         cond = (valid["AERONET_Site"].eqNullSafe(keys["_site"])
@@ -141,16 +149,18 @@ def build_star(wide: DataFrame, shapes: DataFrame | None = None,
         "Fact_ID", "id_date", "id_wavelength", "id_site", "Particle_type", "AOD_Value",
         "Precipitable_Water", finite_or_null(F.col("Angstrom_Exponent")).alias("Angstrom_Exponent"))
 
-    rejects = build_rejects(long, valid, site_rows)
-    return Star(long, valid, dim_wavelength, dim_date, site_rows, dim_site, fact, rejects)
+    rejects = build_rejects(long, valid, site_side(site_rows.select(F.col("AERONET_Site").alias("_site")).distinct()))
+    return Star(long, valid, dim_wavelength, dim_date, site_rows, dim_site, fact, rejects, small_sites)
+
 
+def build_rejects(long: DataFrame, valid: DataFrame, names: DataFrame) -> DataFrame:
+    """Long readings that yield no fact, with the first reason that applies.
 
-def build_rejects(long: DataFrame, valid: DataFrame, site_rows: DataFrame) -> DataFrame:
-    """Long readings that yield no fact, with the first reason that applies."""
+    ``names`` holds the distinct site-row names in a column ``_site``.
+    """
     reason = (F.when(F.col("Date").isNull(), F.lit("bad_date"))
               .when(~is_finite(F.col("AOD_Value")), F.lit("non_finite")))
     unusable = long.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    names = checked_small(site_rows.select(F.col("AERONET_Site").alias("_site")).distinct())
     no_site = (valid.join(names, valid["AERONET_Site"].eqNullSafe(names["_site"]), "left_anti")
                .withColumn("reason", F.lit("no_site")))
     return unusable.select(*LONG_COLUMNS, "reason").unionByName(no_site.select(*LONG_COLUMNS, "reason"))

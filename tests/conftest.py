@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -12,12 +11,10 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from haze.session import get_session
-    extra = {}
-    if not os.environ.get("SPARK_CONF_DIR"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="haze-test-ckpt-")
-    session = get_session("local[4]", app_name="haze-tests", shuffle_partitions=8, extra_conf=extra)
+    from haze.session import checkpoint_root, get_session
+    session = get_session("local[4]", app_name="haze-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    checkpoint_root(session)
     yield session
 
 
