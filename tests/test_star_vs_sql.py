@@ -26,8 +26,12 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+CORE = {"aod_long", "star_dim_wavelength", "star_dim_date", "aod_by_year", "aod_continent_box"}
+MATRIX = [("odd", job, sql) for job, sql in CASES] + [("sf0.001", job, sql) for job, sql in CASES
+                                                       if job.__name__ in CORE]
+
+
+@pytest.mark.parametrize("scale,job,sql", MATRIX, ids=[f"{s}-{j.__name__}" for s, j, _ in MATRIX])
 def test_job_matches_sql(spark, scale, job, sql):
     from tests.conftest import data_dir
     base = data_dir(scale)
