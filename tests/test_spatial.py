@@ -46,3 +46,15 @@ def test_no_boundaries_gives_nulls(spark):
     pts = spark.createDataFrame([(1.0, 1.0)], "Latitude double, Longitude double")
     r = assign_countries(pts, None).collect()[0]
     assert r["Country"] is None and r["match"] is None
+
+
+def test_ring_description(spark):
+    from haze.sources.boundaries import describe_rings
+    rows = [(1, "A", "West", [ring((0, 0), (10, 0), (10, 10), (0, 0)), ring((1, 1), (2, 1), (1, 1))]),
+            (2, "B", None, [ring((0, 0), (1, 0), (1, 1), (0, 1))])]
+    df = spark.createDataFrame(rows, SHAPES_SCHEMA).withColumnsRenamed({"ADMIN": "Country", "CONTINENT": "Continent"})
+    got = {(r.shape_id, r.ring_no): r for r in describe_rings(df).collect()}
+    assert (got[(1, 0)].n_points, got[(1, 0)].closed, got[(1, 0)].valid) == (4, True, True)
+    assert (got[(1, 1)].n_points, got[(1, 1)].closed, got[(1, 1)].valid) == (3, True, False)
+    assert (got[(2, 0)].closed, got[(2, 0)].valid, got[(2, 0)].Continent) == (False, False, None)
+    assert (got[(1, 0)].min_x, got[(1, 0)].max_x, got[(1, 0)].min_y, got[(1, 0)].max_y) == (0, 10, 0, 10)
