@@ -44,7 +44,7 @@ AOD_BY_BAND_YEAR_SQL = with_star(
 
 COUNTRY_YEAR_SQL = with_star(
     "SELECT Country, CAST(year(\"Date\") AS INT) AS Year, "
-    "count(DISTINCT (AERONET_Site, site_lat, site_lon, Elevation)) AS n_sites, count(*) AS n_facts, "
+    "count(DISTINCT (AERONET_Site, raw_lat, raw_lon, site_elev)) AS n_sites, count(*) AS n_facts, "
     "avg(AOD_Value) AS avg_aod, count(*) FILTER (WHERE Particle_type = 'fine') / count(Particle_type) AS fine_share "
     "FROM located_facts GROUP BY 1, 2", located=True)
 

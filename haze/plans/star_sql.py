@@ -75,7 +75,7 @@ repaired AS (
 site_rows AS (
   SELECT * FROM repaired WHERE Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180),
 fact_rows AS (
-  SELECT v.*, s.Latitude AS site_lat, s.Longitude AS site_lon, s.raw_lat, s.raw_lon,
+  SELECT v.*, s.Latitude AS site_lat, s.Longitude AS site_lon, s.raw_lat, s.raw_lon, s.Elevation AS site_elev,
          CASE WHEN isfinite(v.Angstrom_Exponent) THEN v.Angstrom_Exponent END AS fact_ae
   FROM valid v JOIN site_rows s ON v.AERONET_Site IS NOT DISTINCT FROM s.AERONET_Site)
 """
