@@ -18,7 +18,7 @@ from haze.plans.star import Star
 
 
 def _with_date(star: Star) -> DataFrame:
-    return star.fact.join(bounded_broadcast(star.dim_date.select("id_date", "Date", "Year")), "id_date")
+    return star.facts.join(bounded_broadcast(star.dim_date.select("id_date", "Date", "Year")), "id_date")
 
 
 def _with_site(df: DataFrame, star: Star, cols=("AERONET_Site", "Country", "Continent")) -> DataFrame:
@@ -42,12 +42,12 @@ def aod_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def aod_vs_angstrom(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts with an exponent: AOD, exponent and the wavelength's sensitivity."""
     star = load_star(spark, base_dir, with_shapes=False)
-    return (_with_wavelength(star.fact, star).where(F.col("Angstrom_Exponent").isNotNull())
+    return (_with_wavelength(star.facts, star).where(F.col("Angstrom_Exponent").isNotNull())
             .select("AOD_Value", "Angstrom_Exponent", "Sensitive_Aerosol"))
 
 
 def facts_with_continent(star: Star) -> DataFrame:
-    return _with_site(star.fact, star, ("Continent",)).select("Continent", "AOD_Value")
+    return _with_site(star.facts, star, ("Continent",)).select("Continent", "AOD_Value")
 
 
 def aod_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def aod_continent_box(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facts_with_exponent_by_wavelength(star: Star) -> DataFrame:
-    return (_with_wavelength(star.fact, star).where(F.col("Angstrom_Exponent").isNotNull())
+    return (_with_wavelength(star.facts, star).where(F.col("Angstrom_Exponent").isNotNull())
             .select("Wavelength_nm", "Angstrom_Exponent", "Sensitive_Aerosol"))
 
 
@@ -87,7 +87,7 @@ def aod_by_year_continent(spark: SparkSession, base_dir: str) -> DataFrame:
 def particle_share_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each particle type among a continent's facts."""
     star = load_star(spark, base_dir)
-    counts = _with_site(star.fact, star, ("Continent",)).groupBy("Continent", "Particle_type").agg(
+    counts = _with_site(star.facts, star, ("Continent",)).groupBy("Continent", "Particle_type").agg(
         F.count("*").alias("n"))
     total = F.sum("n").over(Window.partitionBy("Continent"))
     return counts.withColumn("share", F.col("n") / total)
@@ -125,7 +125,7 @@ def country_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def spectral_profile_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and spread of fact AOD at each wavelength per continent."""
     star = load_star(spark, base_dir)
-    rows = _with_wavelength(_with_site(star.fact, star, ("Continent",)), star)
+    rows = _with_wavelength(_with_site(star.facts, star, ("Continent",)), star)
     return rows.groupBy("Continent", "Wavelength_nm").agg(
         F.count("*").alias("n"), F.avg("AOD_Value").alias("avg_aod"),
         F.stddev_samp("AOD_Value").alias("sd_aod"))
@@ -134,7 +134,7 @@ def spectral_profile_by_continent(spark: SparkSession, base_dir: str) -> DataFra
 def top_sites_by_continent(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:
     """The site rows with the highest mean fact AOD in each continent."""
     star = load_star(spark, base_dir)
-    per_site = star.fact.groupBy("id_site").agg(F.avg("AOD_Value").alias("mean_aod"),
+    per_site = star.facts.groupBy("id_site").agg(F.avg("AOD_Value").alias("mean_aod"),
                                                 F.count("*").alias("n_facts"))
     per_site = _with_site(per_site, star, ("AERONET_Site", "Continent")).where(F.col("Continent").isNotNull())
     rank = F.row_number().over(Window.partitionBy("Continent").orderBy(F.desc("mean_aod"), "id_site"))

@@ -193,7 +193,7 @@ def sites_without_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site rows no boundary contains or touches, with their fact counts."""
     star = load_star(spark, base_dir)
     nowhere = star.dim_site.where(F.col("Country").isNull()).select("id_site", "AERONET_Site", "Latitude", "Longitude")
-    counts = star.fact.groupBy("id_site").agg(F.count("*").alias("n_facts"))
+    counts = star.facts.groupBy("id_site").agg(F.count("*").alias("n_facts"))
     return nowhere.join(counts, "id_site", "left").select(
         "id_site", "AERONET_Site", "Latitude", "Longitude",
         F.coalesce("n_facts", F.lit(0)).cast("bigint").alias("n_facts"))

@@ -33,6 +33,12 @@ DIM_SITE_COLUMNS = ["id_site", "AERONET_Site", "Latitude", "Longitude", "Elevati
 
 @dataclass
 class Star:
+    """All star tables of one build.
+
+    ``fact`` carries the gap-free ``Fact_ID``; ``facts`` holds the same rows
+    without it, for analyses that only aggregate, since numbering costs a
+    shuffle and a sort of the whole fact table.
+    """
     long: DataFrame
     valid: DataFrame
     dim_wavelength: DataFrame
@@ -42,6 +48,7 @@ class Star:
     fact: DataFrame
     rejects: DataFrame
     site_broadcast: bool = True
+    facts: DataFrame | None = None
 
     def sites(self, *cols: str) -> DataFrame:
         """Columns of the site rows, broadcast when their checked count allows."""
@@ -140,6 +147,9 @@ def build_star(wide: DataFrame, shapes: DataFrame | None = None,
     with_keys = (matched
                  .join(dim_date.select("Date", "id_date"), "Date")
                  .join(dim_wavelength.select("Wavelength_nm", "id_wavelength"), "Wavelength_nm"))
+    unnumbered = with_keys.select(
+        "id_date", "id_wavelength", "id_site", "Particle_type", "AOD_Value", "Precipitable_Water",
+        finite_or_null(F.col("Angstrom_Exponent")).alias("Angstrom_Exponent"))
     numbered = dense_index(
         with_keys,
         order=[F.col("band_pos"), F.col(SRC_FILE), F.col(SRC_ROW), F.col("id_site")],
@@ -150,7 +160,7 @@ def build_star(wide: DataFrame, shapes: DataFrame | None = None,
         "Precipitable_Water", finite_or_null(F.col("Angstrom_Exponent")).alias("Angstrom_Exponent"))
 
     rejects = build_rejects(long, valid, site_side(site_rows.select(F.col("AERONET_Site").alias("_site")).distinct()))
-    return Star(long, valid, dim_wavelength, dim_date, site_rows, dim_site, fact, rejects, small_sites)
+    return Star(long, valid, dim_wavelength, dim_date, site_rows, dim_site, fact, rejects, small_sites, unnumbered)
 
 
 def build_rejects(long: DataFrame, valid: DataFrame, names: DataFrame) -> DataFrame:
