@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -39,11 +41,23 @@ def null_missing(c: Column) -> Column:
     return F.when(F.isnan(c) | (c == F.lit(SENTINEL)), F.lit(None).cast("double")).otherwise(c)
 
 
-def clean_number(df: DataFrame, name: str) -> Column:
-    """The clean double value of a column, or a typed null if it is absent."""
-    if name not in df.columns:
+def column_types(source) -> dict:
+    """Column name to data type, from a DataFrame (one schema fetch) or an existing mapping."""
+    if isinstance(source, Mapping):
+        return source
+    return {f.name: f.dataType for f in source.schema.fields}
+
+
+def clean_number(source, name: str) -> Column:
+    """The clean double value of a column, or a typed null if it is absent.
+
+    ``source`` is the DataFrame or, in loops over many columns, its
+    ``column_types`` mapping, so the schema is fetched once.
+    """
+    types = column_types(source)
+    if name not in types:
         return F.lit(None).cast("double")
-    dtype = df.schema[name].dataType
+    dtype = types[name]
     c = F.col(f"`{name}`")
     if isinstance(dtype, StringType):
         return null_missing(text_to_double(c))
@@ -52,12 +66,13 @@ def clean_number(df: DataFrame, name: str) -> Column:
     return null_missing(text_to_double(c.cast("string")))
 
 
-def clean_int(df: DataFrame, name: str) -> Column:
+def clean_int(source, name: str) -> Column:
     """An integer column with the -999 sentinel nulled, or null if absent."""
-    if name not in df.columns:
+    types = column_types(source)
+    if name not in types:
         return F.lit(None).cast("int")
     c = F.col(f"`{name}`")
-    dtype = df.schema[name].dataType
+    dtype = types[name]
     if isinstance(dtype, StringType):
         v = text_to_double(c)
         v = F.when(v == F.floor(v), v)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haze.functions.classify import particle_type, sensitive_aerosol, spectral_band
-from haze.functions.clean import clean_int, clean_number, parse_date
+from haze.functions.clean import clean_int, clean_number, column_types, parse_date
 from haze.sources.daily import SRC_FILE, SRC_ROW, DailyColumns, require_bands
 
 LONG_COLUMNS = ["AERONET_Site", "Date", "Day_of_Year", "Latitude", "Longitude", "Elevation",
@@ -19,35 +19,36 @@ def long_readings(wide: DataFrame, cols: DailyColumns = DailyColumns(),
     """One row per wide row and band whose clean value is non-null.
 
     Bands are discovered from the header.  Per-band constants (name,
-    wavelength, band and sensitivity labels, header position) are literals
-    folded at plan time, so the reshape is a single generator over each row
-    and stays inside code generation.  With ``keep_order`` the result also
+    wavelength, header position) are literals in one generator over each
+    row, which stays inside code generation; band and sensitivity labels are
+    two comparisons on the wavelength afterwards.  With ``keep_order`` the result also
     carries the band's header position and the stored-order columns.
     """
-    bands = require_bands(wide.columns)
-    site = F.col(f"`{cols.site}`") if cols.site in wide.columns else F.lit(None).cast("string")
-    date_text = F.col(f"`{cols.date}`") if cols.date in wide.columns else F.lit(None).cast("string")
-    ae = clean_number(wide, cols.ae)
+    types = column_types(wide)
+    names = list(types)
+    bands = require_bands(names)
+    site = F.col(f"`{cols.site}`") if cols.site in types else F.lit(None).cast("string")
+    date_text = F.col(f"`{cols.date}`") if cols.date in types else F.lit(None).cast("string")
+    ae = clean_number(types, cols.ae)
     base = [
         site.alias("AERONET_Site"),
         parse_date(date_text).alias("Date"),
-        clean_int(wide, cols.day_of_year).alias("Day_of_Year"),
-        clean_number(wide, cols.latitude).alias("Latitude"),
-        clean_number(wide, cols.longitude).alias("Longitude"),
-        clean_number(wide, cols.elevation).alias("Elevation"),
-        clean_number(wide, cols.water).alias("Precipitable_Water"),
+        clean_int(types, cols.day_of_year).alias("Day_of_Year"),
+        clean_number(types, cols.latitude).alias("Latitude"),
+        clean_number(types, cols.longitude).alias("Longitude"),
+        clean_number(types, cols.elevation).alias("Elevation"),
+        clean_number(types, cols.water).alias("Precipitable_Water"),
         ae.alias("Angstrom_Exponent"),
         particle_type(ae).alias("Particle_type"),
     ]
     cells = F.array(*[
         F.struct(F.lit(pos).alias("band_pos"), F.lit(name).alias("AOD_band"),
-                 F.lit(wl).alias("Wavelength_nm"),
-                 spectral_band(F.lit(wl)).alias("Spectral_Band"),
-                 sensitive_aerosol(F.lit(wl)).alias("Sensitive_Aerosol"),
-                 clean_number(wide, name).alias("AOD_Value"))
+                 F.lit(wl).alias("Wavelength_nm"), clean_number(types, name).alias("AOD_Value"))
         for pos, name, wl in bands])
-    order = [F.col(SRC_FILE), F.col(SRC_ROW)] if keep_order and SRC_FILE in wide.columns else []
+    order = [F.col(SRC_FILE), F.col(SRC_ROW)] if keep_order and SRC_FILE in types else []
     exploded = wide.select(*base, *order, F.inline(cells))
-    out = exploded.where(F.col("AOD_Value").isNotNull())
+    out = exploded.where(F.col("AOD_Value").isNotNull()).withColumns({
+        "Spectral_Band": spectral_band(F.col("Wavelength_nm")),
+        "Sensitive_Aerosol": sensitive_aerosol(F.col("Wavelength_nm"))})
     tail = ["band_pos", SRC_FILE, SRC_ROW] if order else (["band_pos"] if keep_order else [])
     return out.select(*LONG_COLUMNS, *tail)

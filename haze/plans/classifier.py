@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haze.functions.classify import particle_type
-from haze.functions.clean import clean_number, is_finite, parse_date
+from haze.functions.clean import clean_number, column_types, is_finite, parse_date
 from haze.plans.inputs import load_wide
 from haze.sources.daily import DailyColumns, band_columns
 
@@ -30,8 +30,9 @@ FEATURES = ["slope", "log_mean_aod", "n_bands", "water", "water_missing"]
 
 def spectral_features(wide: DataFrame, cols: DailyColumns = DailyColumns()) -> DataFrame:
     """Per wide row: identifiers, label (if any) and spectral features over valid bands."""
-    pts = F.array(*[F.struct(F.lit(math.log(wl)).alias("x"), clean_number(wide, name).alias("v"))
-                    for _, name, wl in band_columns(wide.columns)])
+    types = column_types(wide)
+    pts = F.array(*[F.struct(F.lit(math.log(wl)).alias("x"), clean_number(types, name).alias("v"))
+                    for _, name, wl in band_columns(list(types))])
     good = F.filter(pts, lambda p: is_finite(p["v"]) & (p["v"] > 0))
     ae = clean_number(wide, cols.ae)
     water = clean_number(wide, cols.water)

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haze.functions.clean import clean_number, is_finite, parse_date
+from haze.functions.clean import clean_number, column_types, is_finite, parse_date
 from haze.operators.joins import checked_small
 from haze.plans.inputs import load_star, load_wide
 from haze.plans.star import Star
@@ -100,8 +100,9 @@ def spectral_fit_angstrom(spark: SparkSession, base_dir: str, min_bands: int = 3
     """Ångström exponent of each daily reading fitted over all its valid bands in log-log space."""
     wide = load_wide(spark, base_dir, with_order=False)
     c = DailyColumns()
-    pts = F.array(*[F.struct(F.lit(math.log(wl)).alias("x"), clean_number(wide, name).alias("v"))
-                    for _, name, wl in band_columns(wide.columns)])
+    types = column_types(wide)
+    pts = F.array(*[F.struct(F.lit(math.log(wl)).alias("x"), clean_number(types, name).alias("v"))
+                    for _, name, wl in band_columns(list(types))])
     good = F.filter(pts, lambda p: is_finite(p["v"]) & (p["v"] > 0))
     xy = F.transform(good, lambda p: F.struct(p["x"].alias("x"), F.log(p["v"]).alias("y")))
     df = wide.select(F.col(c.site).alias("AERONET_Site"), parse_date(F.col(c.date)).alias("Date"),

@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Plans here are built from many column expressions; capturing a Python
+    # stack for every one of them costs seconds per plan on the driver.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
