@@ -85,3 +85,21 @@ def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
 def data_columns(df: DataFrame) -> list[str]:
     """The delivered columns, without the stored-order helpers."""
     return [c for c in df.columns if c not in (SRC_FILE, SRC_ROW)]
+
+
+def read_daily_csv(spark: SparkSession, path: str, with_order: bool = True) -> DataFrame:
+    """Read delivered wide CSV files (header on line 1) with every column as text.
+
+    Values stay text so that cleaning decides what is a number; the column
+    names keep the instrument's spelling (see ``INSTRUMENT_HEADER``).  CSV
+    scans expose no row index, so stored order is the file path, the start of
+    the file split, and the row's position inside its split (the low bits of
+    ``monotonically_increasing_id``), which sort like file order.
+    """
+    df = (spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False)
+          .option("mode", "PERMISSIVE").csv(path))
+    if not with_order:
+        return df
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    order = F.col("_metadata.file_block_start") * F.lit(1 << 20) + position
+    return df.select("*", F.col("_metadata.file_path").alias(SRC_FILE), order.alias(SRC_ROW))

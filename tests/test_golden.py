@@ -129,3 +129,15 @@ def test_no_band_columns_raises(spark):
     wide = wide_from(spark, ["AERONET_Site", "N[AOD_500nm]", "AOD_500nm_x"], ["A,1,2"])
     with pytest.raises(ValueError):
         build_star(wide, None, cols=INSTRUMENT_HEADER)
+
+
+def test_csv_file_to_star(spark, tmp_path):
+    from haze.sources.daily import read_daily_csv
+    path = tmp_path / "readings.csv"
+    path.write_text("\n".join([",".join(HEADER)] + ROWS) + "\n", encoding="utf-8")
+    star = build_star(read_daily_csv(spark, str(path)), shapes(spark), cols=INSTRUMENT_HEADER)
+    assert [tuple(r) for r in star.fact.orderBy("Fact_ID").collect()] == [
+        (1, 2, 3, 1, "coarse", 0.125, None, 1.0), (2, 3, 3, 2, "mixed", 0.25, 2.5, 1.25),
+        (3, 1, 2, 2, "fine", 0.5, 1.25, 1.5), (4, 2, 2, 1, "coarse", 0.25, None, 1.0),
+        (5, 3, 2, 3, None, -0.125, 0.5, None), (6, 1, 1, 2, "fine", 0.75, 1.25, 1.5)]
+    assert [r.AERONET_Site for r in star.dim_site.orderBy("id_site").collect()] == ["Beta", "Alpha", "Gamma"]
