@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haze.operators.joins import bounded_broadcast, checked_small
+from haze.operators.joins import bounded_broadcast
 from haze.operators.stats import box_summary, mean_sd
 from haze.plans.inputs import load_star
 from haze.plans.star import Star

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haze.operators.reshape import LONG_COLUMNS, long_readings
 from haze.operators.spatial import assign_countries
