@@ -15,14 +15,15 @@ LONG_COLUMNS = ["AERONET_Site", "Date", "Day_of_Year", "Latitude", "Longitude",
 
 
 def long_readings(wide: DataFrame, cols: DailyColumns = DailyColumns(),
-                  keep_order: bool = True) -> DataFrame:
+                  keep_order: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per wide row and band whose clean value is non-null.
 
     Bands are discovered from the header.  Per-band constants (name,
     wavelength, header position) are literals in one generator over each
     row, which stays inside code generation; band and sensitivity labels are
     two comparisons on the wavelength afterwards.  With ``keep_order`` the result also
-    carries the band's header position and the stored-order columns.
+    carries the band's header position and the stored-order columns, and
+    ``carry`` names wide columns to keep on every long row.
     """
     types = column_types(wide)
     names = list(types)
@@ -46,9 +47,9 @@ def long_readings(wide: DataFrame, cols: DailyColumns = DailyColumns(),
                  F.lit(wl).alias("Wavelength_nm"), clean_number(types, name).alias("AOD_Value"))
         for pos, name, wl in bands])
     order = [F.col(SRC_FILE), F.col(SRC_ROW)] if keep_order and SRC_FILE in types else []
-    exploded = wide.select(*base, *order, F.inline(cells))
+    exploded = wide.select(*base, *[F.col(f"`{c}`") for c in carry], *order, F.inline(cells))
     out = exploded.where(F.col("AOD_Value").isNotNull()).withColumns({
         "Spectral_Band": spectral_band(F.col("Wavelength_nm")),
         "Sensitive_Aerosol": sensitive_aerosol(F.col("Wavelength_nm"))})
     tail = ["band_pos", SRC_FILE, SRC_ROW] if order else (["band_pos"] if keep_order else [])
-    return out.select(*LONG_COLUMNS, *tail)
+    return out.select(*LONG_COLUMNS, *[F.col(f"`{c}`") for c in carry], *tail)

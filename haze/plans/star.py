@@ -113,14 +113,15 @@ def build_site_rows(valid: DataFrame, shapes: DataFrame | None) -> DataFrame:
 
 def build_star(wide: DataFrame, shapes: DataFrame | None = None,
                cols: DailyColumns = DailyColumns(), site_match: str = "name",
-               block_rows: int = DEFAULT_BLOCK_ROWS) -> Star:
+               block_rows: int = DEFAULT_BLOCK_ROWS, carry: tuple[str, ...] = ()) -> Star:
     """Build every star table from wide readings (read with stored order).
 
     ``site_match='name'`` joins a reading to every site row of its name, so a
     name with several rows multiplies its facts; ``'location'`` joins only the
-    row built from the reading's own site tuple.
+    row built from the reading's own site tuple.  ``carry`` names wide columns
+    kept on the facts (after the warehouse columns), such as a reading key.
     """
-    long = long_readings(wide, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    long = long_readings(wide, cols, carry=carry).persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid_readings(long)
     dim_wavelength = bounded_broadcast(build_dim_wavelength(valid).persist(StorageLevel.MEMORY_AND_DISK))
     dim_date = bounded_broadcast(build_dim_date(valid).persist(StorageLevel.MEMORY_AND_DISK))
@@ -157,7 +158,8 @@ def build_star(wide: DataFrame, shapes: DataFrame | None = None,
         name="Fact_ID")
     fact = numbered.select(
         "Fact_ID", "id_date", "id_wavelength", "id_site", "Particle_type", "AOD_Value",
-        "Precipitable_Water", finite_or_null(F.col("Angstrom_Exponent")).alias("Angstrom_Exponent"))
+        "Precipitable_Water", finite_or_null(F.col("Angstrom_Exponent")).alias("Angstrom_Exponent"),
+        *[F.col(f"`{c}`") for c in carry])
 
     rejects = build_rejects(long, valid, site_side(site_rows.select(F.col("AERONET_Site").alias("_site")).distinct()))
     return Star(long, valid, dim_wavelength, dim_date, site_rows, dim_site, fact, rejects, small_sites, unnumbered)

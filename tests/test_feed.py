@@ -113,3 +113,44 @@ def test_merge_into_daily_replaces_matching_keys(spark, records):
     kept = sum(1 for r in daily.itertuples() if r.pdate is None or _key(r) not in latest_keys)
     counts = {r.source: r["count"] for r in merged.groupBy("source").count().collect()}
     assert counts == {"daily": kept, "feed": len(latest_keys)}
+
+
+def _fact_content(facts, dim_site, dim_date, dim_wl):
+    joined = facts.join(dim_site, "id_site").join(dim_date, "id_date").join(dim_wl, "id_wavelength")
+    cols = ["AERONET_Site", "raw_latitude", "raw_longitude", "Elevation", "Date", "Wavelength_nm", "AOD_Value",
+            "Particle_type", "Precipitable_Water", "Angstrom_Exponent"]
+    return sorted((tuple(str(v) for v in r) for r in joined.select(*cols).collect()))
+
+
+def test_incremental_star_equals_rebuild(spark):
+    from pyspark.sql import functions as F
+
+    from haze.plans.star import build_star
+    from haze.sources.daily import SRC_FILE, SRC_ROW, read_daily
+    from haze.streaming.star_upsert import IncrementalStar
+
+    base = data_dir("odd")
+    star = IncrementalStar(spark, scratch_path(spark, "inc_star_test"), None)
+    star.initialize(read_daily(spark, os.path.join(base, "aod_daily.parquet")))
+    feed_path = os.path.join(base, "aod_feed.parquet")
+    star.update(feed_path)
+    first = sorted(tuple(r) for r in star.current_facts().select("Fact_ID", "id_site", "AOD_Value").collect())
+    star.update(feed_path)
+    assert sorted(tuple(r) for r in star.current_facts().select("Fact_ID", "id_site", "AOD_Value").collect()) == first
+    ids = [r.Fact_ID for r in star.current_facts().select("Fact_ID").collect()]
+    assert len(ids) == len(set(ids))
+
+    sites = star.table("dim_site").select(
+        "id_site", "AERONET_Site", "raw_latitude", "raw_longitude", "Elevation")
+    got = _fact_content(star.current_facts().drop("AERONET_Site", "Date", "AERONET_Instrument_Number"), sites,
+                        star.table("dim_date").select("id_date", "Date"),
+                        star.table("dim_wavelength").select("id_wavelength", "Wavelength_nm"))
+
+    daily = spark.read.parquet(os.path.join(base, "aod_daily.parquet"))
+    merged = feed.merge_into_daily(daily, feed.feed_latest_version(spark, base)).drop("source")
+    merged = merged.withColumns({SRC_FILE: F.lit("m"), SRC_ROW: F.monotonically_increasing_id()})
+    rebuilt = build_star(merged, None, site_match="location")
+    expected = _fact_content(rebuilt.fact, rebuilt.site_rows.select(
+        "id_site", "AERONET_Site", "raw_latitude", "raw_longitude", "Elevation"),
+        rebuilt.dim_date.select("id_date", "Date"), rebuilt.dim_wavelength.select("id_wavelength", "Wavelength_nm"))
+    assert got == expected
