@@ -142,9 +142,13 @@ def name_key(names: pd.Series) -> pd.Series:
 
 def site_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site names spelled several ways that differ only in case, spaces or Unicode form."""
-    wide = load_wide(spark, base_dir, with_order=False)
-    c = DailyColumns()
-    names = wide.where(F.col(c.site).isNotNull()).groupBy(F.col(c.site).alias("name")).count()
+    return name_variants(load_wide(spark, base_dir, with_order=False))
+
+
+def name_variants(wide: DataFrame, site: str = DailyColumns().site) -> DataFrame:
+    """Groups of raw names sharing one normalized key; names are first reduced to distinct
+    spellings with counts, so the Python normalization runs once per spelling."""
+    names = wide.where(F.col(site).isNotNull()).groupBy(F.col(site).alias("name")).count()
     keyed = names.withColumn("name_key", name_key(F.col("name")))
     out = keyed.groupBy("name_key").agg(F.sort_array(F.collect_list("name")).alias("spellings"),
                                         F.sum("count").cast("bigint").alias("n_rows"))

@@ -187,3 +187,17 @@ def test_classifier_held_out_accuracy(spark):
     feats = classifier.spectral_features(load_wide(spark, data_dir("sf0.01"), with_order=False))
     _, accuracy = classifier.train_particle_model(feats)
     assert accuracy >= 0.85
+
+
+def test_name_variants_on_built_rows(spark):
+    # Made-up site names for the test: one place spelled five ways, plus an unrelated name.
+    nfc = unicodedata.normalize("NFC", "Rivière_Station")
+    nfd = unicodedata.normalize("NFD", "Rivière_Station")
+    rows = [(nfc,), (nfc,), (nfd,), (" " + nfc,), (nfc.upper(),), ("Other",), (None,)]
+    df = spark.createDataFrame(rows, "AERONET_Site string")
+    got = quality.name_variants(df).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert r.name_key == nfc.lower()
+    assert r.spellings == sorted({nfc, nfd, " " + nfc, nfc.upper()}, key=lambda x: x.encode("utf-8"))
+    assert r.n_rows == 5
