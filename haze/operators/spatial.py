@@ -20,19 +20,19 @@ def ring_edges(shapes: DataFrame, band_deg: float = DEFAULT_BAND_DEGREES) -> Dat
     """One row per record, ring edge and latitude band the edge spans.
 
     An open ring is closed by an edge from its last point back to its first.
+    Edges pair each point with the next one by zipping two shifted slices of
+    the ring, all native array functions.
     """
-    rings = shapes.select("shape_id", F.col("ADMIN").alias("Country"),
-                          F.col("CONTINENT").alias("Continent"),
+    rings = shapes.select("shape_id", F.col("ADMIN").alias("Country"), F.col("CONTINENT").alias("Continent"),
                           F.posexplode("rings").alias("ring_no", "ring"))
     n = F.size("ring")
-    pairs = F.transform(F.sequence(F.lit(0), n - 2),
-                        lambda i: F.struct(F.col("ring")[i].alias("a"), F.col("ring")[i + 1].alias("b")))
-    first, last = F.col("ring")[0], F.col("ring")[n - 1]
-    closing = F.when((n >= 2) & ((first.x != last.x) | (first.y != last.y)),
-                     F.array(F.struct(last.alias("a"), first.alias("b"))))
-    all_pairs = F.when(n >= 2, F.concat(pairs, F.coalesce(closing, F.array().cast(pairs_type()))))
-    edges = rings.select("shape_id", "Country", "Continent", "ring_no",
-                         F.explode(all_pairs).alias("e"))
+    first, last = F.col("ring")[0], F.element_at("ring", -1)
+    is_open = (n >= 2) & ((first.x != last.x) | (first.y != last.y))
+    rings = rings.withColumn("ring", F.when(is_open, F.concat("ring", F.array(first))).otherwise(F.col("ring")))
+    rings = rings.where(F.size("ring") >= 2)
+    m = F.size("ring")
+    pairs = F.arrays_zip(F.slice("ring", 1, m - 1).alias("a"), F.slice("ring", 2, m - 1).alias("b"))
+    edges = rings.select("shape_id", "Country", "Continent", "ring_no", F.explode(pairs).alias("e"))
     edges = edges.select("shape_id", "Country", "Continent", "ring_no",
                          F.col("e.a.x").alias("x1"), F.col("e.a.y").alias("y1"),
                          F.col("e.b.x").alias("x2"), F.col("e.b.y").alias("y2"))
@@ -41,10 +41,6 @@ def ring_edges(shapes: DataFrame, band_deg: float = DEFAULT_BAND_DEGREES) -> Dat
     return edges.withColumn("cell", F.explode(cells))
 
 
-def pairs_type() -> str:
-    return "array<struct<a:struct<x:double,y:double>,b:struct<x:double,y:double>>>"
-
-
 def _edge_tests(px: Column, py: Column) -> tuple[Column, Column]:
     x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
     straddles = (y1 > py) != (y2 > py)
