@@ -18,12 +18,12 @@ from haze.plans.inputs import load_star, load_wide
 from haze.plans.star import Star
 from haze.sources.daily import DailyColumns, band_columns
 
-REFERENCE_NM = 500.0
+SERIES_NM = 500.0
 
 
 def readings_500(star: Star) -> DataFrame:
     """Valid long readings at 500 nm, repeats kept."""
-    return star.valid.where(F.col("Wavelength_nm") == F.lit(REFERENCE_NM))
+    return star.valid.where(F.col("Wavelength_nm") == F.lit(SERIES_NM))
 
 
 def monthly_climatology(rows: DataFrame) -> DataFrame:

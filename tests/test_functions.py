@@ -65,3 +65,10 @@ def test_coordinate_repair_rules(spark):
     assert got["s5"][0] == "dropped"
     assert got["s6"] == ("kept", -90.0, -180.0)
     assert got["s7"][0] == "dropped"
+
+
+def test_make_point_orders_longitude_first(spark):
+    from haze.functions.geo import make_point
+    r = spark.createDataFrame([(10.0, 20.0)], "lat double, lon double").select(
+        make_point(F.col("lon"), F.col("lat")).alias("p")).first()
+    assert (r.p.x, r.p.y) == (20.0, 10.0)

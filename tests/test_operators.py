@@ -24,7 +24,7 @@ def test_dense_index_matches_sorted_numbering(spark):
     assert got == expected
 
 
-def _box_reference(values):
+def _box_brute_force(values):
     v = np.sort(np.array(values, dtype=float))
     q1, med, q3 = (float(np.quantile(v, p, method="linear")) for p in (0.25, 0.5, 0.75))
     iqr = q3 - q1
@@ -43,7 +43,7 @@ def test_box_summary_example_and_random(spark):
     got = {r["g"]: tuple(r[1:]) for r in box_summary(df, "g", "v").collect()}
     assert set(got) == set(groups)
     for g, xs in groups.items():
-        exp = _box_reference(xs)
+        exp = _box_brute_force(xs)
         assert got[g][0] == exp[0] and got[g][6] == exp[6], g
         for a, b in zip(got[g][1:6], exp[1:6]):
             assert math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), g

@@ -162,7 +162,7 @@ def test_trend_slope(spark, valid500):
         assert math.isclose(got[site].slope_per_year, slope, rel_tol=1e-6, abs_tol=1e-12)
 
 
-def test_kmeans_matches_reference_loop(spark):
+def test_kmeans_matches_plain_loop(spark):
     star = load_star(spark, data_dir(ODD), with_shapes=False)
     feats = regimes.site_features(star.valid).toPandas().sort_values("AERONET_Site", key=lambda s: s.map(lambda x: x.encode()))
     got = {r.AERONET_Site: r.cluster for r in regimes.kmeans_sites(regimes.site_features(star.valid)).collect()}
