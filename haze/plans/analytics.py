@@ -183,3 +183,20 @@ def approx_median_aod500_by_site(spark: SparkSession, base_dir: str) -> DataFram
     rows = star.valid.where((F.col("Wavelength_nm") == 500.0) & F.col("AERONET_Site").isNotNull())
     return rows.groupBy("AERONET_Site").agg(
         F.count("*").alias("n"), F.percentile_approx("AOD_Value", 0.5, APPROX_ACCURACY).alias("median_aod"))
+
+
+def aod_seasonal_cycle_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean 500 nm AOD per continent and calendar month, each site row weighted equally.
+
+    Each site row's monthly mean is taken first, so a site with many readings
+    (or several instruments) does not dominate its continent's seasonal cycle.
+    """
+    star = load_star(spark, base_dir)
+    w500 = bounded_broadcast(star.dim_wavelength.where(F.col("Wavelength_nm") == 500.0).select("id_wavelength"))
+    months = bounded_broadcast(star.dim_date.select("id_date", "Month"))
+    per_site = (star.facts.join(w500, "id_wavelength").join(months, "id_date")
+                .groupBy("id_site", "Month").agg(F.avg("AOD_Value").alias("site_mean")))
+    rows = _with_site(per_site, star, ("Continent",))
+    return rows.groupBy("Continent", "Month").agg(
+        F.count("*").alias("n_sites"), F.avg("site_mean").alias("mean_aod500"),
+        F.stddev_samp("site_mean").alias("sd_between_sites"))

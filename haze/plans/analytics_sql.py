@@ -57,3 +57,10 @@ SELECT a.Continent, a.Year, a.avg_aod, b.avg_aod AS prev_avg_aod, a.avg_aod - b.
 FROM (SELECT Continent, CAST(year("Date") AS INT) AS Year, avg(AOD_Value) AS avg_aod FROM located_facts GROUP BY 1, 2) a
 LEFT JOIN (SELECT Continent, CAST(year("Date") AS INT) AS Year, avg(AOD_Value) AS avg_aod FROM located_facts GROUP BY 1, 2) b
   ON a.Continent IS NOT DISTINCT FROM b.Continent AND b.Year = a.Year - 1""", located=True)
+
+SEASONAL_CYCLE_SQL = with_star("""
+SELECT Continent, Month, count(*) AS n_sites, avg(site_mean) AS mean_aod500, stddev_samp(site_mean) AS sd_between_sites
+FROM (SELECT Continent, AERONET_Site, raw_lat, raw_lon, site_elev, CAST(month("Date") AS INT) AS Month,
+             avg(AOD_Value) AS site_mean
+      FROM located_facts WHERE Wavelength_nm = 500 GROUP BY ALL)
+GROUP BY Continent, Month""", located=True)

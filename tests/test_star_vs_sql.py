@@ -23,6 +23,7 @@ CASES = [
     (analytics.country_year_summary, analytics_sql.COUNTRY_YEAR_SQL),
     (analytics.spectral_profile_by_continent, analytics_sql.SPECTRAL_PROFILE_SQL),
     (analytics.aod_year_over_year, analytics_sql.YEAR_OVER_YEAR_SQL),
+    (analytics.aod_seasonal_cycle_by_continent, analytics_sql.SEASONAL_CYCLE_SQL),
 ]
 
 
