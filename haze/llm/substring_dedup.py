@@ -130,7 +130,7 @@ def branch_windows(window: int, node_words: int) -> Callable:
     return run
 
 
-def cut(window: int, node_words: int, names: list[str]) -> Callable:
+def cut(window: int, node_words: int) -> Callable:
     """Texts without the words of repeated windows; other bytes stay as they are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,10 +155,10 @@ def cut(window: int, node_words: int, names: list[str]) -> Callable:
                 texts = pa.LargeStringArray.from_buffers(
                     end - begin, pa.py_buffer(lengths.astype(np.int64)), pa.py_buffer(data[keep].tobytes()))
                 counts = np.concatenate(([0], np.cumsum(removed)))[words.first]
-                rest = [batch[name].slice(begin, end - begin) for name in names]
                 yield pa.RecordBatch.from_arrays(
-                    [*rest, texts.cast(pa.string()), pa.array(np.diff(words.first)), pa.array(np.diff(counts))],
-                    [*names, "text", "n_words", "n_removed"])
+                    [batch["row"].slice(begin, end - begin), texts.cast(pa.string()),
+                     pa.array(np.diff(words.first)), pa.array(np.diff(counts))],
+                    ["row", "text", "n_words", "n_removed"])
     return run
 
 
@@ -175,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, node_w
     counts as empty and an empty table gives an empty one.  Repeated rows repeat
     each other's windows.  Other columns of the input have no effect.
     """
-    rows = docs.select(*keep, "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    rows = docs.select(F.struct(*keep).alias("row"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
     texts = rows.select("row_key", "text")
     graph = saved(texts.mapInArrow(graph_rows(window, node_words),
                                    "row_key long, node array<long>, edge array<long>"), "word-graph")
@@ -200,9 +200,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, node_w
     starts = (windows.where("unsettled").join(repeated, ["hash", "check"], "left_semi")
               .groupBy("row_key").agg(F.collect_set("start").alias("starts")))
     spans = saved(paths.select("row_key", "edges").join(starts, "row_key", "left"), "repeated-spans")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keep).schema)
+    kind = rows.schema["row"].dataType.simpleString()
     return rows.join(spans, "row_key", "left").mapInArrow(
-        cut(window, node_words, list(keep)), f"{schema}, text string, n_words long, n_removed long")
+        cut(window, node_words), f"row {kind}, text string, n_words long, n_removed long").select(
+        "row.*", "text", "n_words", "n_removed")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
