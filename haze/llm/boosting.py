@@ -8,7 +8,7 @@ import numpy as np
 class BoostedTrees:
     """Complete binary trees over binned features; the sum of their leaves is the log odds."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, bins: int = 32,
+    def __init__(self, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 4, bins: int = 32,
                  rate: float = 0.3, ridge: float = 1.0):
         self.depth = depth
         self.edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins)[1:-1])) for column in rows.T]

@@ -141,7 +141,7 @@ class Page:
         return "\n".join(text for text, keep in zip(self.text, kept) if keep and text)
 
 
-def trained(pages: int = 600, seed: int = 1) -> BoostedTrees:
+def trained(pages: int = 400, seed: int = 1) -> BoostedTrees:
     """Trees fitted on the nodes of random layouts."""
     layouts = Layouts(seed)
     made = [Page(layouts.page()) for _ in range(pages)]
