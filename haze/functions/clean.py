@@ -111,8 +111,3 @@ def parse_time_strict(c: Column) -> Column:
     text = F.format_string("%02d:%02d:%02d", h, m, s)
     return F.when(c.isNull(), F.lit(None).cast("string")).when(ok, text).otherwise(
         F.raise_error(F.concat(F.lit("unparseable time text: "), c)).cast("string"))
-
-
-def same_text(a: Column, b: Column) -> Column:
-    """Null-safe exact equality, as used for site-name matching."""
-    return a.eqNullSafe(b)

@@ -8,6 +8,7 @@ import unicodedata
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from haze.plans import classifier, profile, quality, regimes, star_jobs, timeseries
 from haze.plans.inputs import load_star
@@ -201,3 +202,17 @@ def test_name_variants_on_built_rows(spark):
     assert r.name_key == nfc.lower()
     assert r.spellings == sorted({nfc, nfd, " " + nfc, nfc.upper()}, key=lambda x: x.encode("utf-8"))
     assert r.n_rows == 5
+
+
+@pytest.mark.parametrize("date, time, valid", [("1:3:2020", "12:00:00", True), ("30:02:2020", "12:00:00", False),
+                                               ("01:03:2020", "25:00:00", False), (None, None, True)])
+def test_strict_parse_fails_even_when_only_counting(spark, small_dir, tmp_path, date, time, valid):
+    row = spark.read.parquet(f"{small_dir}/aod_daily.parquet").limit(1).withColumns(
+        {"Date_dd_mm_yyyy": F.lit(date).cast("string"), "Time_hh_mm_ss": F.lit(time).cast("string")})
+    row.write.parquet(f"{tmp_path}/aod_daily.parquet")
+    parsed = profile.temporal_parse_strict(spark, str(tmp_path))
+    if valid:
+        assert parsed.count() == 1
+    else:
+        with pytest.raises(Exception, match="unparseable"):
+            parsed.count()
