@@ -1,25 +1,10 @@
-"""Joins whose small side is broadcast only behind a size check."""
+"""Joins with tables whose size is bounded by construction."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension-like table may have and still be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def checked_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Persist ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
-
-    Larger tables stay as they are, so the planner shuffles both sides and
-    adaptive execution handles skew.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a table whose row count is bounded by construction.

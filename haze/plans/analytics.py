@@ -1,8 +1,7 @@
 """Analyses over the star schema: yearly, continental and spectral summaries.
 
-Every query joins the fact table to dimensions that are broadcast only after
-their size has been checked, and aggregates with partial (map-side)
-aggregation, so a site or continent holding a large share of the facts does
+Every query joins the fact table to small dimensions and aggregates with partial
+(map-side) aggregation, so a site or continent holding a large share of the facts does
 not concentrate raw rows in one task.
 """
 
@@ -22,7 +21,7 @@ def _with_date(star: Star) -> DataFrame:
 
 
 def _with_site(df: DataFrame, star: Star, cols=("AERONET_Site", "Country", "Continent")) -> DataFrame:
-    return df.join(star.sites("id_site", *cols), "id_site")
+    return df.join(star.site_rows.select("id_site", *cols), "id_site")
 
 
 def _with_wavelength(df: DataFrame, star: Star) -> DataFrame:

@@ -42,14 +42,14 @@ def spectral_features(wide: DataFrame, cols: DailyColumns = DailyColumns()) -> D
                      F.transform(good, lambda p: F.struct(p["x"].alias("x"), F.log(p["v"]).alias("y"))).alias("xy"),
                      F.aggregate(good, F.lit(0.0), lambda a, p: a + p["v"]).alias("_sum"),
                      F.when(is_finite(water), water).alias("_water"))
-    df = df.withColumn("n_bands", F.size("xy")).where(F.col("n_bands") >= 2)
-    n = F.col("n_bands").cast("double")
+    df = df.withColumn("n_bands", F.size("xy"))
+    n = F.nullif(F.col("n_bands").cast("double"), F.lit(0.0))
     df = df.withColumns({"_mx": F.aggregate("xy", F.lit(0.0), lambda a, p: a + p["x"]) / n,
                          "_my": F.aggregate("xy", F.lit(0.0), lambda a, p: a + p["y"]) / n})
     sxy = F.aggregate("xy", F.lit(0.0), lambda a, p: a + (p["x"] - F.col("_mx")) * (p["y"] - F.col("_my")))
     sxx = F.aggregate("xy", F.lit(0.0), lambda a, p: a + (p["x"] - F.col("_mx")) * (p["x"] - F.col("_mx")))
     return df.select("AERONET_Site", "Date", "AERONET_Instrument_Number", "label_text",
-                     (sxy / sxx).alias("slope"), F.log(F.col("_sum") / n).alias("log_mean_aod"),
+                     F.try_divide(sxy, sxx).alias("slope"), F.log(F.col("_sum") / n).alias("log_mean_aod"),
                      n.alias("n_bands"), F.coalesce(F.col("_water"), F.lit(0.0)).alias("water"),
                      F.col("_water").isNull().cast("double").alias("water_missing"))
 
@@ -86,8 +86,15 @@ def predict_particle_type(model: PipelineModel, features: DataFrame) -> DataFram
                          F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))
 
 
+def predict_missing_types(features: DataFrame) -> DataFrame:
+    """Learn from the labelled readings and label the others; fewer than two bands give a null type."""
+    fits = F.col("slope").isNotNull()
+    model, _ = train_particle_model(features.where(fits))
+    unlabelled = features.where(F.col("label_text").isNull())
+    return predict_particle_type(model, unlabelled.where(fits)).unionByName(
+        unlabelled.where(~fits).select("AERONET_Site", "Date", "AERONET_Instrument_Number"), allowMissingColumns=True)
+
+
 def particle_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted particle type of every reading without an exponent, with model confidence."""
-    feats = spectral_features(load_wide(spark, base_dir, with_order=False)).persist()
-    model, _ = train_particle_model(feats)
-    return predict_particle_type(model, feats.where(F.col("label_text").isNull()))
+    return predict_missing_types(spectral_features(load_wide(spark, base_dir, with_order=False)))

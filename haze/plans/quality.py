@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from haze.functions.clean import clean_number, is_finite, parse_date
-from haze.operators.joins import checked_small
 from haze.plans.inputs import load_star, load_wide
 from haze.plans.star import Star, repair_coordinates, site_tuples
 from haze.sources.daily import DailyColumns, data_columns
@@ -172,7 +171,7 @@ def site_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     star = load_star(spark, base_dir, with_shapes=False)
     rows = star.site_rows.groupBy("AERONET_Site").agg(F.count("*").cast("int").alias("site_rows")).where(
         F.col("site_rows") >= 2)
-    rows = checked_small(rows.withColumnRenamed("AERONET_Site", "_site"))
+    rows = rows.withColumnRenamed("AERONET_Site", "_site")
     names = rows.select(F.col("_site").alias("_name"))
     long_rows = star.valid.join(names, star.valid["AERONET_Site"].eqNullSafe(names["_name"])).groupBy("_name").agg(
         F.count("*").alias("long_rows"))
@@ -208,7 +207,7 @@ def missing_keys(star: Star) -> DataFrame:
     dims = [("id_date", star.dim_date), ("id_wavelength", star.dim_wavelength), ("id_site", star.dim_site)]
     checks = star.fact.select("Fact_ID", "id_date", "id_wavelength", "id_site")
     for key, dim in dims:
-        present = checked_small(dim.select(F.col(key).alias(f"_{key}")).distinct().withColumn(f"_has_{key}", F.lit(True)))
+        present = dim.select(F.col(key).alias(f"_{key}")).distinct().withColumn(f"_has_{key}", F.lit(True))
         checks = checks.join(present, checks[key] == present[f"_{key}"], "left").drop(f"_{key}")
     cells = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(f"_has_{k}").isNull().alias("missing"))
                       for k, _ in dims])

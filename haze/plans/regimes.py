@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haze.functions.clean import is_finite
-from haze.plans.inputs import load_star
+from haze.plans.inputs import load_band
 
 
 def site_features(valid: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -41,7 +41,7 @@ def kmeans_sites(features: DataFrame, k: int = 4, max_rounds: int = 100) -> Data
         return feats.withColumn("cluster", F.lit(None).cast("int"))
     centers = [(r[0], r[1]) for r in seeds]
     assign = _assign(centers)
-    for _ in range(max_rounds):
+    for _ in range(max_rounds - 1):
         means = feats.withColumn("c", assign).groupBy("c").agg(F.avg("f_log_aod"), F.avg("f_ae")).collect()
         new_centers = list(centers)
         for c, mx, my in means:
@@ -56,5 +56,4 @@ def kmeans_sites(features: DataFrame, k: int = 4, max_rounds: int = 100) -> Data
 
 def site_kmeans_spectral(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sites grouped into four regimes by mean log AOD at 500 nm and mean exponent."""
-    star = load_star(spark, base_dir, with_shapes=False)
-    return kmeans_sites(site_features(star.valid))
+    return kmeans_sites(site_features(load_band(spark, base_dir, 500.0)))

@@ -9,17 +9,18 @@ bucketed prefix sums, so no step sorts the whole fact table in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haze.functions.clean import finite_or_null, is_finite
-from haze.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from haze.operators.joins import bounded_broadcast
 from haze.operators.keys import dense_index, number_small
 from haze.operators.reshape import LONG_COLUMNS, long_readings
 from haze.operators.spatial import assign_countries
-from haze.sources.daily import SRC_FILE, SRC_ROW, DailyColumns
+from haze.sources.daily import SRC_FILE, SRC_ROW, DailyColumns, require_bands
 
 # Rows of one input file that share a numbering bucket for fact keys.
 DEFAULT_BLOCK_ROWS = 1 << 22
@@ -31,31 +32,6 @@ DIM_SITE_COLUMNS = ["id_site", "AERONET_Site", "Latitude", "Longitude", "Elevati
                     "Country", "Continent"]
 
 
-@dataclass
-class Star:
-    """All star tables of one build.
-
-    ``fact`` carries the gap-free ``Fact_ID``; ``facts`` holds the same rows
-    without it, for analyses that only aggregate, since numbering costs a
-    shuffle and a sort of the whole fact table.
-    """
-    long: DataFrame
-    valid: DataFrame
-    dim_wavelength: DataFrame
-    dim_date: DataFrame
-    site_rows: DataFrame
-    dim_site: DataFrame
-    fact: DataFrame
-    rejects: DataFrame
-    site_broadcast: bool = True
-    facts: DataFrame | None = None
-
-    def sites(self, *cols: str) -> DataFrame:
-        """Columns of the site rows, broadcast when their checked count allows."""
-        rows = self.site_rows.select(*cols)
-        return F.broadcast(rows) if self.site_broadcast else rows
-
-
 def valid_readings(long: DataFrame) -> DataFrame:
     """Long readings that can become facts: a parsed date and a finite AOD."""
     return long.where(F.col("Date").isNotNull() & is_finite(F.col("AOD_Value")))
@@ -111,58 +87,92 @@ def build_site_rows(valid: DataFrame, shapes: DataFrame | None) -> DataFrame:
     return keyed.join(located.drop("match"), ["Latitude", "Longitude"], "left")
 
 
+@dataclass
+class Star:
+    """The star tables of one set of wide readings, each planned when it is first used.
+
+    Only the dimensions are kept in memory: they are small aggregates that every
+    fact query joins.  The long readings are read again by each table that needs
+    them, with that table's columns alone.  ``fact`` carries the gap-free
+    ``Fact_ID``; ``facts`` holds the same rows without it, for analyses that only
+    aggregate, since numbering costs a shuffle and a sort of the whole fact table.
+    """
+    wide: DataFrame
+    shapes: DataFrame | None
+    cols: DailyColumns
+    site_match: str
+    block_rows: int
+    carry: tuple[str, ...]
+
+    @cached_property
+    def long(self) -> DataFrame:
+        return long_readings(self.wide, self.cols, carry=self.carry)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return valid_readings(self.long)
+
+    @cached_property
+    def dim_wavelength(self) -> DataFrame:
+        return build_dim_wavelength(self.valid).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return build_dim_date(self.valid).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def site_rows(self) -> DataFrame:
+        return build_site_rows(self.valid, self.shapes).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def dim_site(self) -> DataFrame:
+        return self.site_rows.select(*DIM_SITE_COLUMNS)
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """Valid readings with the keys of their date, wavelength and site rows."""
+        raw = {"AERONET_Site": "AERONET_Site"}
+        if self.site_match == "location":
+            raw |= {"Latitude": "raw_latitude", "Longitude": "raw_longitude", "Elevation": "Elevation"}
+        keys = self.site_rows.select("id_site", *[F.col(stored).alias(f"_{name}") for name, stored in raw.items()])
+        same = [self.valid[name].eqNullSafe(keys[f"_{name}"]) for name in raw]
+        return (self.valid.join(keys, same).drop(*[f"_{name}" for name in raw])
+                .join(bounded_broadcast(self.dim_date.select("Date", "id_date")), "Date")
+                .join(bounded_broadcast(self.dim_wavelength.select("Wavelength_nm", "id_wavelength")), "Wavelength_nm")
+                .withColumn("Angstrom_Exponent", finite_or_null(F.col("Angstrom_Exponent"))))
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self.keyed.select(*FACT_COLUMNS[1:])
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        numbered = dense_index(
+            self.keyed,
+            order=[F.col("band_pos"), F.col(SRC_FILE), F.col(SRC_ROW), F.col("id_site")],
+            buckets=[F.col("band_pos"), F.col(SRC_FILE), F.floor(F.col(SRC_ROW) / F.lit(self.block_rows))],
+            name="Fact_ID")
+        return numbered.select(*FACT_COLUMNS, *[F.col(f"`{c}`") for c in self.carry])
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return build_rejects(self.long, self.valid, self.site_rows.select(F.col("AERONET_Site").alias("_site")).distinct())
+
+
 def build_star(wide: DataFrame, shapes: DataFrame | None = None,
                cols: DailyColumns = DailyColumns(), site_match: str = "name",
                block_rows: int = DEFAULT_BLOCK_ROWS, carry: tuple[str, ...] = ()) -> Star:
-    """Build every star table from wide readings (read with stored order).
+    """The star tables of wide readings (read with stored order).
 
     ``site_match='name'`` joins a reading to every site row of its name, so a
     name with several rows multiplies its facts; ``'location'`` joins only the
     row built from the reading's own site tuple.  ``carry`` names wide columns
     kept on the facts (after the warehouse columns), such as a reading key.
     """
-    long = long_readings(wide, cols, carry=carry).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = valid_readings(long)
-    dim_wavelength = bounded_broadcast(build_dim_wavelength(valid).persist(StorageLevel.MEMORY_AND_DISK))
-    dim_date = bounded_broadcast(build_dim_date(valid).persist(StorageLevel.MEMORY_AND_DISK))
-    site_rows = build_site_rows(valid, shapes).persist(StorageLevel.MEMORY_AND_DISK)
-    small_sites = site_rows.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
-    dim_site = site_rows.select(*DIM_SITE_COLUMNS)
-    site_side = (lambda df: F.broadcast(df)) if small_sites else (lambda df: df)
-
-    if site_match == "name":
-        keys = site_side(site_rows.select("id_site", F.col("AERONET_Site").alias("_site")))
-        matched = valid.join(keys, valid["AERONET_Site"].eqNullSafe(keys["_site"])).drop("_site")
-    elif site_match == "location":
-        keys = site_side(site_rows.select(
-            "id_site", F.col("AERONET_Site").alias("_site"), F.col("raw_latitude").alias("_lat"),
-            F.col("raw_longitude").alias("_lon"), F.col("Elevation").alias("_elev")))
-        cond = (valid["AERONET_Site"].eqNullSafe(keys["_site"])
-                & valid["Latitude"].eqNullSafe(keys["_lat"])
-                & valid["Longitude"].eqNullSafe(keys["_lon"])
-                & valid["Elevation"].eqNullSafe(keys["_elev"]))
-        matched = valid.join(keys, cond).drop("_site", "_lat", "_lon", "_elev")
-    else:
+    if site_match not in ("name", "location"):
         raise ValueError(f"site_match must be 'name' or 'location', not {site_match!r}")
-
-    with_keys = (matched
-                 .join(dim_date.select("Date", "id_date"), "Date")
-                 .join(dim_wavelength.select("Wavelength_nm", "id_wavelength"), "Wavelength_nm"))
-    unnumbered = with_keys.select(
-        "id_date", "id_wavelength", "id_site", "Particle_type", "AOD_Value", "Precipitable_Water",
-        finite_or_null(F.col("Angstrom_Exponent")).alias("Angstrom_Exponent"))
-    numbered = dense_index(
-        with_keys,
-        order=[F.col("band_pos"), F.col(SRC_FILE), F.col(SRC_ROW), F.col("id_site")],
-        buckets=[F.col("band_pos"), F.col(SRC_FILE), F.floor(F.col(SRC_ROW) / F.lit(block_rows))],
-        name="Fact_ID")
-    fact = numbered.select(
-        "Fact_ID", "id_date", "id_wavelength", "id_site", "Particle_type", "AOD_Value",
-        "Precipitable_Water", finite_or_null(F.col("Angstrom_Exponent")).alias("Angstrom_Exponent"),
-        *[F.col(f"`{c}`") for c in carry])
-
-    rejects = build_rejects(long, valid, site_side(site_rows.select(F.col("AERONET_Site").alias("_site")).distinct()))
-    return Star(long, valid, dim_wavelength, dim_date, site_rows, dim_site, fact, rejects, small_sites, unnumbered)
+    require_bands(wide.columns)
+    return Star(wide, shapes, cols, site_match, block_rows, carry)
 
 
 def build_rejects(long: DataFrame, valid: DataFrame, names: DataFrame) -> DataFrame:

@@ -13,19 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haze.functions.clean import clean_number, column_types, is_finite, parse_date
-from haze.operators.joins import checked_small
-from haze.plans.inputs import load_star, load_wide
-from haze.plans.star import Star
+from haze.plans.inputs import load_band, load_wide
 from haze.sources.daily import DailyColumns, band_columns
 
 SERIES_NM = 500.0
 
 
-def readings_500(star: Star) -> DataFrame:
-    """Valid long readings at 500 nm, repeats kept."""
-    return star.valid.where(F.col("Wavelength_nm") == F.lit(SERIES_NM))
-
-
 def monthly_climatology(rows: DataFrame) -> DataFrame:
     return rows.groupBy("AERONET_Site", F.month("Date").alias("Month")).agg(
         F.count("*").alias("n"), F.count_distinct(F.year("Date")).alias("n_years"),
@@ -34,26 +27,26 @@ def monthly_climatology(rows: DataFrame) -> DataFrame:
 
 def aod_monthly_climatology(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-term mean and spread of 500 nm AOD per site name and calendar month."""
-    return monthly_climatology(readings_500(load_star(spark, base_dir, with_shapes=False)))
+    return monthly_climatology(load_band(spark, base_dir, SERIES_NM))
 
 
 def aod_daily_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each 500 nm reading's departure from its site's mean for that calendar month."""
-    rows = readings_500(load_star(spark, base_dir, with_shapes=False))
-    clim = checked_small(monthly_climatology(rows).select(
-        F.col("AERONET_Site").alias("_site"), F.col("Month").alias("_month"), F.col("mean_aod").alias("clim_mean")))
+    rows = load_band(spark, base_dir, SERIES_NM)
+    clim = monthly_climatology(rows).select(
+        F.col("AERONET_Site").alias("_site"), F.col("Month").alias("_month"), F.col("mean_aod").alias("clim_mean"))
     cond = rows["AERONET_Site"].eqNullSafe(clim["_site"]) & (F.month(rows["Date"]) == clim["_month"])
     return rows.join(clim, cond, "left").select(
         "AERONET_Site", "Date", "AOD_Value", "clim_mean", (F.col("AOD_Value") - F.col("clim_mean")).alias("anomaly"))
 
 
-def _site_days(star: Star) -> DataFrame:
-    return readings_500(star).where(F.col("AERONET_Site").isNotNull())
+def _site_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_band(spark, base_dir, SERIES_NM).where(F.col("AERONET_Site").isNotNull())
 
 
 def aod_rolling_30d(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
     """Daily mean 500 nm AOD per site and its trailing mean over the last 30 calendar days."""
-    daily = _site_days(load_star(spark, base_dir, with_shapes=False)).groupBy("AERONET_Site", "Date").agg(
+    daily = _site_days(spark, base_dir).groupBy("AERONET_Site", "Date").agg(
         F.avg("AOD_Value").alias("daily_mean"))
     day_no = F.unix_date("Date")
     w = Window.partitionBy("AERONET_Site").orderBy(day_no).rangeBetween(-(days - 1), 0)
@@ -64,7 +57,7 @@ def aod_rolling_30d(spark: SparkSession, base_dir: str, days: int = 30) -> DataF
 
 def high_aod_episodes(spark: SparkSession, base_dir: str, threshold: float = 1.0) -> DataFrame:
     """Runs of consecutive calendar days with a site's 500 nm AOD above the threshold."""
-    daily = _site_days(load_star(spark, base_dir, with_shapes=False)).groupBy("AERONET_Site", "Date").agg(
+    daily = _site_days(spark, base_dir).groupBy("AERONET_Site", "Date").agg(
         F.max("AOD_Value").alias("peak"))
     high = daily.where(F.col("peak") > F.lit(threshold))
     day_no = F.unix_date("Date")
@@ -76,7 +69,7 @@ def high_aod_episodes(spark: SparkSession, base_dir: str, threshold: float = 1.0
 
 def aod_trend_by_site(spark: SparkSession, base_dir: str, min_years: int = 5) -> DataFrame:
     """Least-squares slope of annual mean 500 nm AOD against year, per site."""
-    annual = _site_days(load_star(spark, base_dir, with_shapes=False)).groupBy(
+    annual = _site_days(spark, base_dir).groupBy(
         "AERONET_Site", F.year("Date").alias("Year")).agg(F.avg("AOD_Value").alias("annual_mean"))
     per_site = annual.groupBy("AERONET_Site").agg(
         F.count("*").cast("int").alias("n_years"), F.min("Year").alias("first_year"), F.max("Year").alias("last_year"),

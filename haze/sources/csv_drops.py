@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haze.functions.clean import DECIMAL_PATTERN, SENTINEL, parse_date
-from haze.operators.joins import checked_small
+from haze.functions.clean import SENTINEL, parse_date
 from haze.sources.tables import table_path
 
-# Split on a comma followed by an even number of double quotes up to the end of the line.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; quotes open and close from the left, and an open one lasts to the end.
+FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+
+# Optional sign, digits, optional fraction.
+NUMBER_PATTERN = r"^[+-]?\d+(\.\d*)?$"
 
 # Wavelengths (nm) of the band columns, in the order of the wide daily table.
 BANDS_NM = [1640, 1020, 870, 865, 779, 709, 681, 675, 667, 620, 560, 555, 551, 532, 510, 500,
@@ -41,11 +43,11 @@ FIELD_SOURCES = [
 
 def strip_line(c: Column) -> Column:
     """Remove a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(c, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^﻿", ""), r"\r\z", "")
 
 
 def split_fields(c: Column) -> Column:
-    return F.split(c, SPLIT_OUTSIDE_QUOTES)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_AFTER_COMMA))
 
 
 def unquote(c: Column) -> Column:
@@ -54,17 +56,14 @@ def unquote(c: Column) -> Column:
 
 def _number(text: Column) -> Column:
     t = F.trim(text)
-    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return F.when(v != F.lit(SENTINEL), v)
 
 
-def _value(fields: Column, header: Column, names: list[str]) -> Column:
-    found = None
-    for name in names:
-        pos = F.array_position(header, F.lit(name)).cast("int")
-        v = F.when(pos > 0, unquote(F.element_at(fields, pos)))
-        found = v if found is None else F.coalesce(found, v)
-    return found
+def _places(header: Column) -> Column:
+    """Where each output column stands in a header, from 1; null where it is absent."""
+    at = lambda name: F.nullif(F.array_position(header, F.lit(name)), F.lit(0)).cast("int")
+    return F.array(*[F.coalesce(*map(at, names)) for _, _, names in FIELD_SOURCES])
 
 
 def _typed(raw: Column, kind: str) -> Column:
@@ -84,19 +83,21 @@ def classify_lines(drops: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", F.col("_text").alias("_header"),
         F.transform(split_fields(F.col("_text")), lambda h: unquote(h)).alias("_names"))
-    body = lines.where(F.col("line_no") > 1).join(checked_small(headers), "file_name")
+    headers = headers.select("file_name", "_header", F.size("_names").alias("_width"), _places(F.col("_names")).alias("_at"))
+    body = lines.where(F.col("line_no") > 1).join(headers, "file_name")
     fields = split_fields(F.col("_text"))
     reason = (F.when(F.col("_text") == "", F.lit("empty"))
               .when(F.col("_text") == F.col("_header"), F.lit("header"))
-              .when(F.size(fields) != F.size("_names"), F.lit("field_count")))
+              .when(F.size(fields) != F.col("_width"), F.lit("field_count")))
     return body.withColumn("_fields", fields).withColumn("reason", reason)
 
 
 def parse_csv_lines(drops: DataFrame) -> DataFrame:
     """Typed daily readings from the well-formed lines of every file."""
     ok = classify_lines(drops).where(F.col("reason").isNull())
-    cols = [_typed(_value(F.col("_fields"), F.col("_names"), names), kind).alias(out)
-            for out, kind, names in FIELD_SOURCES]
+    values = F.transform("_at", lambda at: unquote(F.get(F.col("_fields"), at - 1)))
+    ok = ok.select("file_name", "line_no", values.alias("_values"))
+    cols = [_typed(F.col("_values")[i], kind).alias(out) for i, (out, kind, _) in enumerate(FIELD_SOURCES)]
     return ok.select("file_name", "line_no", *cols)
 
 

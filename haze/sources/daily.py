@@ -61,25 +61,10 @@ def read_daily(spark: SparkSession, path: str, with_order: bool = True) -> DataF
     the row's index within that file.  Sorting by them reproduces files in
     path order, then rows in file order, without a global numbering pass.
     """
-    raw = spark.read.parquet(path)
-    df = raw.select("*", F.col("_metadata.file_path").alias(SRC_FILE),
-                    F.col("_metadata.row_index").alias(SRC_ROW))
-    df = spread(df, raw)
-    return df if with_order else df.drop(SRC_FILE, SRC_ROW)
-
-
-def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
-    """Hash-distribute a scan that has fewer splits than the cluster has cores.
-
-    A large input already arrives in many splits and is left alone; a small
-    file with a single row group would otherwise run every downstream narrow
-    step in one task.  Hashing the row index needs no sort and is
-    deterministic if a task is recomputed.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, SRC_ROW)
-    return df
+    df = spark.read.parquet(path)
+    if not with_order:
+        return df
+    return df.select("*", F.col("_metadata.file_path").alias(SRC_FILE), F.col("_metadata.row_index").alias(SRC_ROW))
 
 
 def data_columns(df: DataFrame) -> list[str]:

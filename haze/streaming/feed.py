@@ -62,8 +62,29 @@ def version_order() -> Column:
 
 
 def lag_days(date: Column) -> Column:
-    midnight = F.to_timestamp(date)
-    return (F.unix_micros(F.col("received_at")) - F.unix_micros(midnight)) / F.lit(SECONDS_PER_DAY * 1e6)
+    """Days from midnight UTC of ``date`` to the arrival."""
+    return F.unix_micros(F.col("received_at")) / F.lit(SECONDS_PER_DAY * 1e6) - F.unix_date(date)
+
+
+def utc_month(moment: Column) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(moment) / F.lit(SECONDS_PER_DAY * 1e6)).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")
+
+
+def latest_before(records: DataFrame, date: str, name: str) -> DataFrame:
+    """Add the latest ``date`` among the records that precede each one in version order.
+
+    Records are sorted within the hour they arrived in; only one row an hour
+    passes through the window that carries the maximum from hour to hour.
+    """
+    records = records.withColumn("_hour", F.floor(F.unix_micros("received_at") / F.lit(3.6e9)))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = records.groupBy("_hour").agg(F.max(date).alias("_most")).select(
+        F.col("_hour").alias("_h"), F.max("_most").over(earlier).alias("_carried"))
+    inside = Window.partitionBy("_hour").orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    return (records.join(hours, F.col("_hour").eqNullSafe(F.col("_h")))
+            .withColumn(name, F.greatest(F.max(date).over(inside), "_carried")).drop("_hour", "_h", "_carried"))
 
 
 def run_stream(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
@@ -210,7 +231,7 @@ def feed_arrival_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         d = parse_date(F.col(DATE_TEXT))
-        rows = batch.select(F.to_date(F.date_trunc("month", "received_at")).alias("month_start"),
+        rows = batch.select(utc_month(F.col("received_at")).alias("month_start"),
                             lag_days(d).alias("lag")).where(F.col("lag").isNotNull())
         rows.groupBy("month_start").agg(
             F.count("*").alias("n"), F.sum("lag").alias("s"), F.max("lag").alias("mx"),
@@ -286,12 +307,9 @@ def feed_daily_mean_watermarked(spark: SparkSession, base_dir: str, allowed_days
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         keyed = with_key(batch).where(F.col("_k_date").isNotNull())
-        before = Window.orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max("_k_date").over(before)
         start = carried(batch_id)
-        if start is not None:
-            prior = F.greatest(F.coalesce(prior, F.lit(start)), F.lit(start))
-        judged = keyed.withColumn("_prior", prior).persist()
+        judged = latest_before(keyed, "_k_date", "_prior").withColumn(
+            "_prior", F.greatest("_prior", F.lit(start).cast("date"))).persist()
         late = F.datediff(F.col("_prior"), F.col("_k_date")) > F.lit(allowed_days)
         accepted = judged.where(~F.coalesce(late, F.lit(False)))
         a500 = clean_number(batch, "AOD_500nm")

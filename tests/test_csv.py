@@ -43,4 +43,13 @@ def test_ingest_takes_values_by_header(spark):
 def test_quarantine_reasons(spark):
     got = {(r.file_name, r.line_no): r.reason for r in quarantine_csv_lines(drops(spark)).collect()}
     assert got == {("b.csv", 4): "empty", ("b.csv", 5): "header", ("b.csv", 6): "field_count",
-                   ("a.csv", 4): "empty"}
+                   ("a.csv", 4): "field_count"}
+
+
+def test_quotes_open_from_the_left_and_numbers_start_with_a_digit(spark):
+    lines = ["AERONET_Site,AOD_500nm,AOD_870nm", '"x",.5,"0.25', 'a"b,c"d,1.5,2', '"open,1,2', "plain,+3,-0.5\r", ",,"]
+    made = spark.createDataFrame([("c.csv", i + 1, x) for i, x in enumerate(lines)],
+                                 "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.AERONET_Site, r.AOD_500nm, r.AOD_870nm) for r in parse_csv_lines(made).collect()}
+    assert got == {2: ("x", None, None), 3: ('a"b,c"d', 1.5, 2.0), 5: ("plain", 3.0, -0.5), 6: (None, None, None)}
+    assert [(r.line_no, r.reason) for r in quarantine_csv_lines(made).collect()] == [(4, "field_count")]
