@@ -30,7 +30,7 @@ from haze.functions.clean import is_finite
 from haze.operators.keys import dense_index
 from haze.operators.spatial import assign_countries
 from haze.operators.reshape import long_readings
-from haze.plans.star import FACT_COLUMNS, build_star, repair_coordinates, site_tuples, valid_readings
+from haze.plans.star import DEFAULT_BLOCK_ROWS, FACT_COLUMNS, build_star, repair_coordinates, site_tuples, valid_readings
 from haze.sources.daily import SRC_FILE, SRC_ROW, read_daily
 from haze.sources.tables import table_path
 from haze.session import scratch_path
@@ -159,8 +159,8 @@ class IncrementalStar:
         on_site = (valid["AERONET_Site"].eqNullSafe(sites["_s"]) & valid["Latitude"].eqNullSafe(sites["_la"])
                    & valid["Longitude"].eqNullSafe(sites["_lo"]) & valid["Elevation"].eqNullSafe(sites["_el"]))
         keyed = valid.join(sites, on_site).join(dims_date, "Date").join(dims_wl, "Wavelength_nm")
-        numbered = dense_index(keyed, [F.col("band_pos"), F.col(SRC_ROW), F.col("id_site")], [F.col("band_pos")],
-                               "Fact_ID", start=int(state["Fact_ID"]) + 1)
+        numbered = dense_index(keyed, [F.col("band_pos"), F.col(SRC_ROW), F.col("id_site")],
+                               [F.col("band_pos"), F.floor(F.col(SRC_ROW) / F.lit(DEFAULT_BLOCK_ROWS))], "Fact_ID", start=int(state["Fact_ID"]) + 1)
         facts = numbered.select(
             "Fact_ID", "id_date", "id_wavelength", "id_site", "Particle_type", "AOD_Value", "Precipitable_Water",
             F.when(is_finite(F.col("Angstrom_Exponent")), F.col("Angstrom_Exponent")).alias("Angstrom_Exponent"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from haze.plans.classifier import predict_missing_types, spectral_features
 from haze.plans.timeseries import aod_monthly_climatology
+from haze.plans.warehouse import commit_batches
 from haze.streaming.feed import lag_days, latest_before, utc_month
 
 
@@ -43,3 +44,11 @@ def test_readings_with_too_few_bands_get_no_type(spark):
                                        "AOD_440nm double, AOD_870nm double, Angstrom_Exponent_440_870 double")
     got = {r.AERONET_Site: r.predicted_type for r in predict_missing_types(spectral_features(wide)).collect()}
     assert set(got) == {"two", "one", "none"} and got["two"] and got["one"] is None and got["none"] is None
+
+
+def test_commits_hold_equal_numbers_of_facts(spark):
+    facts = spark.range(1, 3001).select(F.col("id").alias("Fact_ID")).where("Fact_ID % 7 <> 0")
+    out = commit_batches(facts, facts.count(), 1000).withColumn("part", F.spark_partition_id())
+    got = out.groupBy("part").agg(F.count("*"), F.min("Fact_ID"), F.max("Fact_ID")).orderBy("part").collect()
+    assert [r[1] for r in got] == [1000, 1000, 572]
+    assert got[0][3] < got[1][2] and got[1][3] < got[2][2]
