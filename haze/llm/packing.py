@@ -1,8 +1,9 @@
 """Packing of documents into token sequences of a fixed length with related neighbours.
 
 Documents become token ids once.  Each task then takes shards of them, builds a
-BM25 inverted index over a shard and fills the window of each seed document with
-the unused documents that match it best.  Term statistics cover all documents.
+BM25 index over a shard and fills the window of each seed document with the unused
+documents that match it best.  All distinct terms of a document count, also where
+only its end is left to be placed.  Term statistics cover all documents.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ WINDOW = 1024
 SEPARATOR = 0
 #: The index of a shard holds about so many tokens.
 SHARD_TOKENS = 2_000_000
-QUERY_TERMS = 12
+#: Terms in more than this share of a shard's documents are scored by a matrix product.
+COMMON = 0.1
+SEEDS_AT_ONCE = 32
 K1, B = 1.2, 0.75
 #: How a byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -76,33 +79,63 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
-    """Parts of documents that wait for a window, and a BM25 index over them."""
+    """Parts of documents that wait for a window, and a BM25 index over the whole documents.
+
+    The scores of terms that many documents hold lie in a full matrix, those of others in postings.
+    """
 
     def __init__(self, parts: list[tuple], weight: np.ndarray):
         self.parts, self.free = parts, np.ones(len(parts), bool)
-        size = np.array([len(ids) for _, _, ids, _ in parts])
-        terms = np.concatenate([ids for _, _, ids, _ in parts]).astype(np.int64)
-        pairs, count = np.unique(np.repeat(np.arange(len(parts)), size) * len(weight) + terms, return_counts=True)
-        self.part, self.term = np.divmod(pairs, len(weight))
-        self.rarity = weight[self.term]
-        score = self.rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * size[self.part] / size.mean()))
-        self.begin = np.searchsorted(self.part, np.arange(len(parts) + 1))
-        order = np.argsort(self.term, kind="stable")
-        self.found, self.score = self.part[order], score[order]
+        size = np.array([total for _, _, _, total, _ in parts])
+        self.begin = np.cumsum([0] + [len(terms) for *_, (terms, _) in parts])
+        self.term = np.concatenate([terms for *_, (terms, _) in parts]).astype(np.int64)
+        count = np.concatenate([counts for *_, (_, counts) in parts])
+        part = np.repeat(np.arange(len(parts)), np.diff(self.begin))
+        score = weight[self.term] * count * (K1 + 1) / (count + K1 * (1 - B + B * size[part] / size.mean()))
+
+        common = np.flatnonzero(np.bincount(self.term, minlength=len(weight)) > COMMON * len(parts))
+        self.column = np.full(len(weight), -1)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[self.term] >= 0
+        self.matrix = np.zeros((len(common), len(parts)), np.float32)
+        self.matrix[self.column[self.term[dense]], part[dense]] = score[dense]
+        self.sums: dict[int, np.ndarray] = {}
+
+        order = np.flatnonzero(~dense)
+        order = order[np.argsort(self.term[order], kind="stable")]
+        self.found, self.score = part[order], score[order]
         self.low = np.searchsorted(self.term[order], np.arange(len(weight) + 1))
 
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every part for all distinct terms of the seed's document."""
+        if seed not in self.sums:
+            # One product serves the seeds that come next.
+            seeds = seed + np.flatnonzero(self.free[seed + 1:seed + 1 + 4 * SEEDS_AT_ONCE])[:SEEDS_AT_ONCE - 1] + 1
+            seeds = [seed, *seeds.tolist()]
+            asked = np.zeros((len(seeds), len(self.matrix)), np.float32)
+            for i, at in enumerate(seeds):
+                columns = self.column[self.term[self.begin[at]:self.begin[at + 1]]]
+                asked[i, columns[columns >= 0]] = 1
+            self.sums = dict(zip(seeds, asked @ self.matrix))
+        terms = self.term[self.begin[seed]:self.begin[seed + 1]]
+        spans = [slice(self.low[t], self.low[t + 1]) for t in terms[self.low[terms] < self.low[terms + 1]]]
+        if not spans:
+            return self.sums[seed].astype(float)
+        return self.sums[seed] + np.bincount(np.concatenate([self.found[s] for s in spans]),
+                                             np.concatenate([self.score[s] for s in spans]), len(self.parts))
+
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused parts, best match first; those without a common term follow in their order."""
-        own = slice(self.begin[seed], self.begin[seed + 1])
-        best = np.argsort(-self.rarity[own], kind="stable")[:QUERY_TERMS]
-        spans = [slice(self.low[t], self.low[t + 1]) for t in self.term[own][best]]
-        score = np.bincount(np.concatenate([self.found[s] for s in spans]),
-                            np.concatenate([self.score[s] for s in spans]), len(self.parts))
+        score = self.scores(seed)
         score[~self.free] = -1
-        for at in np.argsort(-score, kind="stable"):
-            if score[at] < 0:
-                return
-            yield int(at)
+        while score[at := int(np.argmax(score))] >= 0:
+            score[at] = -1
+            yield at
+
+
+def load(part: tuple) -> int:
+    """What a part adds to the size of a shard: its tokens, or its document's distinct terms if they are more."""
+    return max(len(part[2]), len(part[4][0]))
 
 
 def packed(window: int, weight: np.ndarray) -> Callable:
@@ -114,7 +147,7 @@ def packed(window: int, weight: np.ndarray) -> Callable:
             """Write one sequence."""
             nonlocal number
             offset = 0
-            for row, start, ids, total in pieces:
+            for row, start, ids, total, _ in pieces:
                 out.append((row, start, len(ids), ids.tobytes(), total, number, offset))
                 offset += len(ids)
             number += 1
@@ -130,10 +163,10 @@ def packed(window: int, weight: np.ndarray) -> Callable:
                 shard.free[seed] = False
                 chosen, room = [shard.parts[seed]], window - len(shard.parts[seed][2])
                 for at in shard.neighbours(seed) if room else ():
-                    row, start, ids, total = shard.parts[at]
-                    chosen.append((row, start, ids[:room], total))
+                    row, start, ids, total, terms = shard.parts[at]
+                    chosen.append((row, start, ids[:room], total, terms))
                     if len(ids) > room:
-                        shard.parts[at] = (row, start + room, ids[room:], total)
+                        shard.parts[at] = (row, start + room, ids[room:], total, terms)
                     else:
                         shard.free[at] = False
                     room -= min(room, len(ids))
@@ -153,10 +186,10 @@ def packed(window: int, weight: np.ndarray) -> Callable:
                 room = size = 1 << (left.bit_length() - 1)
                 chosen = []
                 while room:
-                    row, start, ids, total = pieces.pop(0)
-                    chosen.append((row, start, ids[:room], total))
+                    row, start, ids, total, terms = pieces.pop(0)
+                    chosen.append((row, start, ids[:room], total, terms))
                     if len(ids) > room:
-                        pieces.insert(0, (row, start + room, ids[room:], total))
+                        pieces.insert(0, (row, start + room, ids[room:], total, terms))
                     room -= min(room, len(ids))
                 put(chosen)
                 left -= size
@@ -179,13 +212,13 @@ def packed(window: int, weight: np.ndarray) -> Callable:
                 ids = np.frombuffer(ids.as_py(), np.uint32)
                 whole = len(ids) - len(ids) % window
                 for start in range(0, whole, window):
-                    put([(row, start, ids[start:start + window], len(ids))])
+                    put([(row, start, ids[start:start + window], len(ids), None)])
                 if whole < len(ids):
-                    waiting.append((row, whole, ids[whole:].copy(), len(ids)))
-                    held += len(ids) - whole
+                    waiting.append((row, whole, ids[whole:].copy(), len(ids), np.unique(ids, return_counts=True)))
+                    held += load(waiting[-1])
                 if held >= SHARD_TOKENS:
                     waiting = fill(waiting, last=False)
-                    held = sum(len(p[2]) for p in waiting)
+                    held = sum(map(load, waiting))
                 if len(out) >= 2000:
                     yield from written(kind)
         fill(waiting, last=True)
