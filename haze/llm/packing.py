@@ -1,7 +1,7 @@
 """Packing of documents into token sequences of a fixed length with related neighbours.
 
-Documents become token ids once.  Each task then takes shards of them, builds a
-BM25 index over a shard and fills the window of each seed document with the unused
+Documents become token ids once.  Those with a common informative term then move to
+one shard.  Each task builds a BM25 index over a shard and fills the window of each seed document with the unused
 documents that match it best.  All distinct terms of a document count, also where
 only its end is left to be placed.  Term statistics cover all documents.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,13 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([np.sum(rows, axis=0).tobytes()])], ["counts"])
 
 
+def summed(tokens: DataFrame, count: Callable, size: int) -> np.ndarray:
+    """The sum of the ``size`` counts that ``count`` gives for each task."""
+    rows = (tokens.select("ids").mapInArrow(count, "counts binary").repartition(8)
+            .mapInArrow(add_up, "counts binary").collect())
+    return np.sum([np.frombuffer(r.counts, np.int64) for r in rows] or [np.zeros(size, np.int64)], axis=0)
+
+
 class Shard:
     """Parts of documents that wait for a window, and a BM25 index over the whole documents.
 
@@ -133,12 +141,75 @@ class Shard:
             yield at
 
 
-def load(part: tuple) -> int:
-    """What a part adds to the size of a shard: its tokens, or its document's distinct terms if they are more."""
-    return max(len(part[2]), len(part[4][0]))
+def load(total: int, terms: int, window: int) -> int:
+    """What a document adds to the size of a shard: its tokens after the last full window, or
+    its distinct terms if they are more.  Nothing is left of a document that fills whole windows."""
+    return max(total % window, terms) if total % window else 0
+
+
+def term_ranks(held: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """An order of all terms; the first one in a document is the document's key.
+
+    It is a weighted min-hash: the more terms two documents share, and the rarer these
+    are, the likelier is a common key.  Terms of a single document relate it to no other
+    and come last.
+    """
+    draw = np.random.default_rng(7).exponential(size=len(weight)) / np.maximum(weight, 1e-6) ** 2
+    ranks = np.empty(len(weight), np.int64)
+    ranks[np.lexsort((draw, held < 2))] = np.arange(len(weight))
+    return ranks
+
+
+def keys(ids: list[np.ndarray], ranks: np.ndarray) -> np.ndarray:
+    """The rank of every document's key."""
+    return np.minimum.reduceat(ranks[np.concatenate(ids)], np.cumsum([0] + [len(x) for x in ids[:-1]]))
+
+
+def key_loads(ranks: np.ndarray, window: int) -> Callable:
+    """The sum of all documents' loads by key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(ranks), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                ids = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["ids"]]
+                np.add.at(total, keys(ids, ranks), [load(len(x), len(np.unique(x)), window) for x in ids])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+    return run
+
 
+def shard_numbers(loads: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The first shard of every key, its number of shards, and the number of all shards.
 
-def packed(window: int, weight: np.ndarray) -> Callable:
+    Small keys share a shard; one above the limit is divided among several of its own.
+    """
+    first, several = np.zeros(len(loads), np.int64), np.maximum(1, -(-loads // limit))
+    shard, held = 0, 0
+    for key in np.flatnonzero(loads):
+        if held and held + loads[key] > limit:
+            shard, held = shard + 1, 0
+        first[key], held = shard, held + loads[key]
+        if several[key] > 1:
+            shard, held = shard + several[key], 0
+    return first, several, int(shard + (held > 0)) or 1
+
+
+def placed(ranks: np.ndarray, first: np.ndarray, several: np.ndarray) -> Callable:
+    """Every document with its shard and its place there, which depend on nothing but its row and tokens."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key = keys([np.frombuffer(x.as_buffer(), np.uint32) for x in batch["ids"]], ranks)
+            place = np.array([int.from_bytes(blake2b(repr(row.as_py()).encode("utf-8", "replace") + ids.as_py(),
+                                                     digest_size=7).digest(), "big")
+                              for row, ids in zip(batch["row"], batch["ids"])], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((first[key] + place % several[key]).astype(np.int32)), pa.array(place), batch["row"],
+                 batch["ids"]], ["shard", "place", "row", "ids"])
+    return run
+
+
+def packed(window: int, weight: np.ndarray, limit: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         out: list[tuple] = []
@@ -215,10 +286,10 @@ def packed(window: int, weight: np.ndarray) -> Callable:
                     put([(row, start, ids[start:start + window], len(ids), None)])
                 if whole < len(ids):
                     waiting.append((row, whole, ids[whole:].copy(), len(ids), np.unique(ids, return_counts=True)))
-                    held += load(waiting[-1])
-                if held >= SHARD_TOKENS:
-                    waiting = fill(waiting, last=False)
-                    held = sum(map(load, waiting))
+                    held += load(len(ids), len(waiting[-1][4][0]), window)
+                # Only very many equal rows make a shard so large.
+                if held >= 2 * limit:
+                    waiting, held = fill(waiting, last=False), 0
                 if len(out) >= 2000:
                     yield from written(kind)
         fill(waiting, last=True)
@@ -228,13 +299,17 @@ def packed(window: int, weight: np.ndarray) -> Callable:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW,
-                   keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+                   keep: tuple[str, ...] = ("doc_id",), shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack whole documents into sequences of ``window`` tokens.
 
     ``tokenizer_json`` is the JSON text of a byte-level BPE tokenizer.  Every
     document ends with token 0; a null text is that token alone.  Documents are
     cut where a window ends, and every token lies in exactly one piece.  The last
-    tokens of a task form sequences whose lengths are powers of two.
+    tokens of a shard form sequences whose lengths are powers of two.
+
+    A window is filled from one shard of about ``shard_tokens`` tokens.  Related documents
+    mostly, but not always, share a shard.  The result does not depend on how the
+    rows of ``docs`` are divided or ordered.
 
     Returns a row for every piece: the columns ``keep``, ``start`` in the document,
     ``length``, ``ids`` (32-bit little-endian), ``doc_tokens``, ``sequence_id`` and
@@ -246,12 +321,14 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW,
     tokens = saved(docs.select(kept, "text").mapInArrow(tokenized(tokenizer_json), f"row {kind}, ids binary"), "tokens")
     spec = json.loads(tokenizer_json)
     size = 1 + max([*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])])
-    counts = (tokens.select("ids").mapInArrow(holders(size), "counts binary").repartition(8)
-              .mapInArrow(add_up, "counts binary").collect())
-    total = np.sum([np.frombuffer(c.counts, np.int64) for c in counts] or [np.zeros(size + 1, np.int64)], axis=0)
+    total = summed(tokens, holders(size), size + 1)
     weight = np.log1p((total[0] - total[1:] + 0.5) / (total[1:] + 0.5)).astype(np.float32)
-    return tokens.mapInArrow(packed(window, weight), f"row {kind}, start long, length long, ids binary, "
-                             "doc_tokens long, sequence_id long, offset long").select(
+    ranks = term_ranks(total[1:], weight)
+    first, several, shards = shard_numbers(summed(tokens, key_loads(ranks, window), size), shard_tokens)
+    moved = tokens.mapInArrow(placed(ranks, first, several), f"shard int, place long, row {kind}, ids binary")
+    moved = moved.repartitionById(shards, "shard").sortWithinPartitions("place").select("row", "ids")
+    return moved.mapInArrow(packed(window, weight, shard_tokens), f"row {kind}, start long, length long, ids binary, "
+                            "doc_tokens long, sequence_id long, offset long").select(
         "row.*", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
