@@ -92,6 +92,26 @@ def test_rule_statistics(spark):
     assert found[3].kept and not found[3].base_failed
 
 
+@pytest.mark.parametrize("defect", ["repeated words", "long words", "repeated lines"])
+def test_labels_teach_every_statistic(spark, defect):
+    """Invented texts; one in ten has the defect and is labelled as low quality."""
+    rng = random.Random(8)
+    word = lambda low, high: "".join(rng.choices("abcdefghij", k=rng.randint(low, high)))
+    rows = []
+    for i in range(600):
+        low = i % 10 == 0
+        words = [word(12, 30) if low and defect == "long words" else word(3, 8) for _ in range(rng.randint(90, 300))]
+        if low and defect == "repeated words":
+            words[-len(words) // 5:] = words[:len(words) // 5]
+        lines = [" ".join(words[j:j + 10]) for j in range(0, len(words), 10)]
+        if low and defect == "repeated lines":
+            lines += ["ab cd"] * (len(lines) // 2)
+        rows.append((i, "\n".join(lines), int(not low)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = QualityRules.fit(docs, docs).apply(docs, ("quality",)).where("not base_failed").collect()
+    assert sum(r.kept for r in found if not r.quality) <= 3 and sum(not r.kept for r in found if r.quality) <= 3
+
+
 def test_shards_fit_their_limit(documents):
     found = assign_shards(documents, limit=3000).collect()
     sizes = collections.defaultdict(list)
