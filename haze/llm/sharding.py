@@ -17,23 +17,25 @@ SHARD_BYTES = 32 << 20
 BITS_AT_ONCE = 8
 
 
-def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
-    """Give every document a shard whose texts have at most ``limit`` bytes in UTF-8.
+def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Write documents as shards whose texts have at most ``limit`` bytes in UTF-8.
 
-    Returns doc_id, ``n_bytes``, ``shard`` (the bits of its directory entry as text,
+    Every shard is a folder with a file.  Returns the rows of these files: the columns
+    ``keep``, ``text``, ``n_bytes``, ``shard`` (the bits of its directory entry as text,
     empty for an undivided table) and ``shard_bytes``.  Repeated rows count each and
     are numbered apart, so that copies can be divided.  Null texts have no bytes.
     A single text above the limit gets a shard of its own hash.
     """
-    rows = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                       F.xxhash64("doc_id", "text").alias("row_key"), F.monotonically_increasing_id().alias("number"))
-    bits = F.lpad(F.conv(F.hex(F.xxhash64("row_key", "number")), 16, 2), 64, "0")
-    rows = saved(rows.select("doc_id", "n_bytes", bits.alias("bits")), "hashed-rows")
+    rows = docs.select(F.struct(*keep).alias("row"), "text", F.monotonically_increasing_id().alias("number"),
+                       F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    bits = F.lpad(F.conv(F.hex(F.xxhash64("text", "number")), 16, 2), 64, "0")
+    texts = saved(rows.select("row", "text", "n_bytes", bits.alias("bits")), "hashed-rows")
+    rows = texts.select("n_bytes", "bits")
     # Byte counts by hash prefix; prefixes that are still too large are counted again with more bits.
     entries, open_rows, depth = [], rows, 0
     total = rows.agg(F.sum("n_bytes").alias("b")).first().b or 0
     if total <= limit:
-        return rows.select("doc_id", "n_bytes", F.lit("").alias("shard"), F.lit(total).alias("shard_bytes"))
+        return written(texts.withColumns({"shard": F.lit(""), "shard_bytes": F.lit(total).cast("long")}))
     while depth < 64:
         reach = min(64, depth + BITS_AT_ONCE)
         cells = open_rows.groupBy(F.substring("bits", 1, reach).alias("cell")).agg(
@@ -56,10 +58,20 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         depth = reach
     directory = saved(reduce(DataFrame.union, entries), "directory")
     depths = [r.depth for r in directory.select("depth").distinct().collect()]
-    keyed = rows.withColumn("shard", F.explode(F.array(*[F.substring("bits", 1, d) for d in sorted(depths)])))
-    return keyed.join(directory, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
+    keyed = texts.withColumn("shard", F.explode(F.array(*[F.substring("bits", 1, d) for d in sorted(depths)])))
+    return written(keyed.join(F.broadcast(directory.drop("depth")), "shard"))
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Write each shard's rows to a folder of its own and read all of them."""
+    rows = rows.select("row", "text", "n_bytes", "shard", "shard_bytes", F.concat(F.lit("s"), "shard").alias("folder"))
+    return saved(rows.repartition("folder"), "shards", "folder").select(
+        "row.*", "text", "n_bytes", "shard", "shard_bytes")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return assign_shards(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    """The shard of every document, with the sizes of the texts that its files hold."""
+    stored = assign_shards(spark.read.parquet(f"{base_dir}/documents.parquet")).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
+    return stored.join(stored.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select(
+        "doc_id", "n_bytes", "shard", "shard_bytes")

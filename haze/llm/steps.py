@@ -9,19 +9,20 @@ from haze.session import scratch_path
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     Later steps then depend on files that every executor sees, not on the
     shuffle files of executors that may be gone.  The step's own shuffle files
-    are freed as soon as the table is written.
+    are freed as soon as the table is written.  Each value of the columns ``folders``,
+    which stand last, gets a folder of its own.
     """
     spark = df.sparkSession
     path = f"{scratch_path(spark, purpose)}/table"
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=list(folders) or None)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -123,6 +123,16 @@ def test_shards_fit_their_limit(documents):
     assert not any(b.startswith(a) for a, b in zip(shards, shards[1:]))
 
 
+def test_shards_hold_the_texts(spark, documents):
+    found = assign_shards(documents, limit=3000, keep=("doc_id", "size", "row_key"))
+    assert collections.Counter((r.doc_id, r.text, r.size, r.row_key) for r in found.collect()) == collections.Counter(
+        made_documents())
+    folders = collections.defaultdict(set)
+    for r in found.select("shard", F.input_file_name().alias("file")).collect():
+        folders[r.file.rsplit("/", 2)[1]].add(r.shard)
+    assert len(folders) > 3 and all(len(shards) == 1 for shards in folders.values())
+
+
 def test_winnowing_finds_shared_runs(spark):
     words = [f"w{i}" for i in range(40)]
     rows = [(1, 2, 1, " ".join(words), " ".join(words[:7])), (2, 1, 2, "", "x y")]
