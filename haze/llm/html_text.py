@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +24,16 @@ TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?
 ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "title", "textarea", "select", "option", "svg", "iframe", "object"}
+#: Those whose content has no tags: without an end tag they reach to the end of the page.
+RAW = {"script", "style", "title", "textarea"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
              "samp small span strike strong sub sup time tt u var wbr input button meta link".split())
+#: Inline elements without content.
+EMPTY = {"br", "img", "input", "link", "meta", "wbr"}
 VOID = {"hr", "base", "source", "col", "embed", "area", "track", "param", "html", "head"}
 #: An opening tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-        "th": {"td", "th"}}
+        "th": {"td", "th"}, "option": {"option"}, "optgroup": {"option", "optgroup"}}
 KINDS = ["article", "main", "section", "div", "p", "ul", "li", "table", "blockquote", "nav", "aside", "header", "footer",
          "form", "body"]
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -47,6 +52,8 @@ class Page:
         self.parent, self.tag, self.names, self.text = [-1], ["body"], [""], [""]
         self.linked, self.labels = [0], [True]
         stack, run, links, at = [0], [], 0, 0
+        # Open elements from the outermost hidden one on, and how many inline ones are open around it.
+        hidden, inline = [], Counter()
 
         def close_run() -> None:
             text = " ".join(html.unescape("".join(t for t, _ in run)).split())
@@ -57,24 +64,47 @@ class Page:
         length = len(source)
         while at < length:
             found = TAG.search(source, at)
-            run.append((source[at:found.start() if found else length], links > 0))
+            if not hidden:
+                run.append((source[at:found.start() if found else length], links > 0))
             if not found:
                 break
             at = found.end()
             if not found[2]:
                 continue
             name, closing = found[2].lower(), bool(found[1])
-            if name in HIDDEN:
+            if name in RAW:
                 if not closing and not found[3].endswith("/"):
-                    end = re.compile(f"</{re.escape(name)}[^>]*>?", re.I).search(source, at)
+                    end = re.compile(f"</{name}[^>]*>?", re.I).search(source, at)
                     at = end.end() if end else length
                 continue
+            if hidden:
+                if closing and name in hidden:
+                    del hidden[len(hidden) - 1 - hidden[::-1].index(name):]
+                    continue
+                if not closing and name != "body":
+                    while hidden and hidden[-1] in ENDS.get(name, ()):
+                        hidden.pop()
+                    if name not in VOID | EMPTY and not found[3].endswith("/"):
+                        hidden.append(name)
+                    continue
+                # The end of an element around the hidden one ends that too.
+                if closing and not inline[name] and name not in {"head", "body", "html"} and all(
+                        self.tag[i] != name for i in stack[1:]):
+                    continue
+                hidden.clear()
+            if name in HIDDEN:
+                if not closing and not found[3].endswith("/"):
+                    hidden.append(name)
+                continue
             if name in INLINE:
+                if name not in EMPTY:
+                    inline[name] = max(0, inline[name] + (-1 if closing else 1))
                 links = max(0, links + (-1 if closing else 1)) if name == "a" else links
                 if name in ("br", "img", "button", "label", "input"):
                     run.append((" ", False))
                 continue
             close_run()
+            inline.clear()
             if name in VOID:
                 continue
             links = 0
