@@ -1,5 +1,8 @@
 """Winnowed fingerprints of texts, with expressions of Spark only.
 
+Words end at white space.  In scripts that write none between words, and after the
+first characters of a very long word, every character counts as a word.
+
 All runs of a few words are hashed, and every window of neighbouring runs keeps
 its smallest hash, the rightmost among equals.  Two texts that share
 ``GRAM_WORDS + WINDOW - 1`` words in a row therefore share a hash.
@@ -15,6 +18,9 @@ from haze.llm.steps import saved
 
 GRAM_WORDS, WINDOW = 4, 4
 LOW = 2**31 - 1
+#: Thai, Lao, Burmese and Khmer, kana, and Chinese characters.
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+BETWEEN_WORDS = rf"[\s\p{{Z}}]+|(?<=[{UNSPACED}]|[^\s\p{{Z}}]{{24}})(?=[^\s\p{{Z}}])"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -38,7 +44,7 @@ def winnowed(text: Column) -> Column:
         return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(values) - WINDOW + 1, F.lit(1))),
                                             lambda i: F.array_min(F.slice(values, i, WINDOW))))
 
-    return let(F.split(F.coalesce(text, F.lit("")), " "), lambda words: let(grams(words), least))
+    return let(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), lambda words: let(grams(words), least))
 
 
 def positions(winnow: Column) -> Column:

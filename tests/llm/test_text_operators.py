@@ -144,6 +144,18 @@ def test_winnowing_finds_shared_runs(spark):
     assert same.l == 1
 
 
+def test_texts_without_spaces_stay_alike_after_an_edit(spark):
+    """Invented texts: Chinese characters, one long word, a word a line, and tabs."""
+    rng = random.Random(9)
+    chinese = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(300))
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300))
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    rows = [(t, t[:len(t) // 3] + "x" + t[len(t) // 3 + 2:]) for t in (chinese, letters, "\n".join(words), "\t".join(words))]
+    print_of = lambda c: hashes(winnowed(F.col(c)))
+    found = spark.createDataFrame(rows, "a string, b string").select(likeness(print_of("a"), print_of("b")).alias("l"))
+    assert all(r.l > 0.8 for r in found.collect())
+
+
 @pytest.mark.parametrize("job", [remove_repeated_passages, ngram_components, assign_shards])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string")).count() == 0
