@@ -32,20 +32,29 @@ LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 
 
+#: A second hash modulo a prime: modulo 2**64 alone, some long regular texts have equal hashes.
+PRIME = (1 << 31) - 1
+
+
 class Powers:
-    """Powers of an odd base and of its inverse modulo 2**64, grown on demand."""
+    """Powers of a base and of its inverse, modulo 2**64 and modulo the prime, grown on demand."""
 
     def __init__(self, base: int):
-        self.base, self.inverse = U(base), U(pow(base, -1, 1 << 64))
-        self.up = self.down = np.ones(1, U)
+        self.base = base
+        self.up = self.down = self.prime_up = self.prime_down = np.ones(1, U)
 
     def upto(self, n: int) -> "Powers":
         if len(self.up) < n:
             size = max(n, SLICE_BYTES + 1)
-            for name, factor in (("up", self.base), ("down", self.inverse)):
+            for name, factor in (("up", self.base), ("down", pow(self.base, -1, 1 << 64))):
                 table = np.full(size, factor, U)
                 table[0] = 1
                 setattr(self, name, np.multiply.accumulate(table))
+            for name, factor in (("prime_up", self.base % PRIME), ("prime_down", pow(self.base, -1, PRIME))):
+                table = np.ones(1, U)
+                while len(table) < size:
+                    table = np.concatenate((table, table * U(pow(factor, len(table), PRIME)) % U(PRIME)))
+                setattr(self, name, table[:size])
         return self
 
 
@@ -53,16 +62,18 @@ FIRST, SECOND = Powers(0x9E3779B97F4A7C13), Powers(0xD6E8FEB86659FD93)
 
 
 class Spans:
-    """Hashes of any runs of a sequence of 64-bit values, from one prefix sum."""
+    """Hashes of any runs of a sequence of 64-bit values, from two prefix sums."""
 
     def __init__(self, values: np.ndarray, powers: Powers = FIRST):
-        self.powers = powers.upto(len(values) + 1)
-        self.sums = np.zeros(len(values) + 1, U)
-        np.cumsum(values * self.powers.up[:len(values)], dtype=U, out=self.sums[1:])
+        self.powers, n = powers.upto(len(values) + 1), len(values)
+        self.sums, self.prime_sums = np.zeros(n + 1, U), np.zeros(n + 1, U)
+        np.cumsum(values * self.powers.up[:n], dtype=U, out=self.sums[1:])
+        np.cumsum((values >> U(33)) * self.powers.prime_up[:n] % U(PRIME), dtype=U, out=self.prime_sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         length = (end - start).astype(U) * U(0xA0761D6478BD642F)
-        return mix((self.sums[end] - self.sums[start]) * self.powers.down[start] + length)
+        second = (self.prime_sums[end] - self.prime_sums[start]) % U(PRIME) * self.powers.prime_down[start] % U(PRIME)
+        return mix(((self.sums[end] - self.sums[start]) * self.powers.down[start] + length) ^ mix(second))
 
 
 class Words:

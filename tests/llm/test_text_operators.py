@@ -4,14 +4,17 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from haze.llm import ngram_join
 from haze.llm.fingerprints import fingerprint_pairs, hashes, likeness, winnowed
 from haze.llm.ngram_join import ngram_components
 from haze.llm.quality_rules import QualityRules
 from haze.llm.sharding import assign_shards
 from haze.llm.substring_dedup import remove_repeated_passages
+from haze.llm.wordhash import Words
 
 SCHEMA = "doc_id long, text string, size long, row_key string"
 
@@ -159,3 +162,29 @@ def test_texts_without_spaces_stay_alike_after_an_edit(spark):
 @pytest.mark.parametrize("job", [remove_repeated_passages, ngram_components, assign_shards])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_regular_words_have_their_own_hashes():
+    """Two made-up words of 1,024 letters whose polynomials are equal modulo 2**64."""
+    first = "a"
+    while len(first) < 1024:
+        first += first.translate(str.maketrans("ab", "ba"))
+    second = first.translate(str.maketrans("ab", "ba"))
+    data = np.frombuffer(f"{first} {second} {first}".encode(), np.uint8)
+    a, b, c = Words(data, np.array([0, len(data)])).hash
+    assert a == c != b
+
+
+def test_shared_boilerplate_does_not_join_groups(spark, monkeypatch):
+    """Invented texts: forty share a passage that is a third of each; two pairs are near copies."""
+    rng = random.Random(2)
+    text = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    passage = text(60)
+    texts = [text(60) + passage + text(60) for _ in range(40)]
+    texts += [t[:5] + ["edit"] + t[6:] for t in texts[:2]]
+    tables, save = {}, ngram_join.saved
+    monkeypatch.setattr(ngram_join, "saved", lambda df, name, *a: tables.setdefault(name, save(df, name, *a)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_components(docs, 3, 90).collect()}
+    assert found == {i: i % 40 for i in range(42)}
+    assert tables["block-members"].count() == 4
