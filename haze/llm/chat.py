@@ -22,25 +22,31 @@ def unescaped(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """One row a conversation: ``conv_id`` and its ``formatted`` text.
+    """One row a conversation: ``conv_id``, its ``formatted`` text and the loss mask.
+
+    ``mask`` cuts the formatted text into spans in order: their ``text``, and whether a
+    training loss ``counts`` it.  Only what assistants said counts, without control strings.
 
     ``turns`` has conv_id, turn, role and text.  Turns are sorted by number, equal
-    numbers by role and text, and repeated rows stay.  Adjacent turns of one role share a block.  Null roles and
-    texts count as empty; rows without an id form one conversation.  Other columns
+    numbers by role and text, and repeated rows stay.  Adjacent turns of one role share a
+    block.  Null roles and texts count as empty; rows without an id form one conversation.  Other columns
     have no effect, and an empty table gives an empty one.
     """
     role = F.replace(escaped(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit("<~n"))
     said = F.struct("turn", role.alias("role"), escaped(F.coalesce("text", F.lit(""))).alias("text"))
     sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
 
-    def part(turn: Column, at: Column) -> Column:
+    def spans(turn: Column, at: Column) -> Column:
         opening = F.concat(F.lit(START), turn.role, F.lit("\n"))
         before = F.get("turns", at - 1).role
-        return F.concat(F.when(at == 0, opening).when(before == turn.role, F.lit(SEPARATOR))
-                        .otherwise(F.concat(F.lit(END), opening)), turn.text)
+        control = F.when(at == 0, opening).when(before == turn.role, F.lit(SEPARATOR)).otherwise(
+            F.concat(F.lit(END), opening))
+        return F.array(F.struct(control.alias("text"), F.lit(False).alias("counts")),
+                       F.struct(turn.text.alias("text"), (turn.role == "assistant").alias("counts")))
 
-    return sorted_turns.select("conv_id", F.concat(
-        F.array_join(F.transform("turns", part), ""), F.lit(END)).alias("formatted"))
+    end = F.array(F.struct(F.lit(END).alias("text"), F.lit(False).alias("counts")))
+    masked = sorted_turns.select("conv_id", F.concat(F.flatten(F.transform("turns", spans)), end).alias("mask"))
+    return masked.select("conv_id", F.array_join("mask.text", "").alias("formatted"), "mask")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -59,10 +65,10 @@ def read_turns(formatted: Column) -> Column:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Digests of all turns and of the assistant's texts, which a loss counts, read from the formatted text."""
+    """Digests of all turns, read from the formatted text, and of what its loss mask counts."""
     rows = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    loss = F.array_join(F.transform(F.filter("turns", lambda t: t.role == "assistant"), lambda t: t.text), "")
+    loss = F.array_join(F.transform(F.filter("mask", lambda s: s.counts), lambda s: unescaped(s.text)), "")
     return rows.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                        F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
                        F.char_length(loss).cast("long").alias("loss_chars"),

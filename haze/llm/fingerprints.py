@@ -20,7 +20,10 @@ GRAM_WORDS, WINDOW = 4, 4
 LOW = 2**31 - 1
 #: Thai, Lao, Burmese and Khmer, kana, and Chinese characters.
 UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
-BETWEEN_WORDS = rf"[\s\p{{Z}}]+|(?<=[{UNSPACED}]|[^\s\p{{Z}}]{{24}})(?=[^\s\p{{Z}}])"
+SPACES = r"[\s\p{Z}]+"
+BETWEEN_WORDS = rf"{SPACES}|(?<=[{UNSPACED}]|[^\s\p{{Z}}]{{24}})(?=[^\s\p{{Z}}])"
+#: Texts without a match have the same words if they are cut at white space alone, which is far cheaper.
+UNUSUAL = rf"[{UNSPACED}]|[^\s\p{{Z}}]{{25}}"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,7 +47,9 @@ def winnowed(text: Column) -> Column:
         return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(values) - WINDOW + 1, F.lit(1))),
                                             lambda i: F.array_min(F.slice(values, i, WINDOW))))
 
-    return let(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), lambda words: let(grams(words), least))
+    whole = F.coalesce(text, F.lit(""))
+    words = F.when(whole.rlike(UNUSUAL), F.split(whole, BETWEEN_WORDS)).otherwise(F.split(whole, SPACES))
+    return let(words, lambda words: let(grams(words), least))
 
 
 def positions(winnow: Column) -> Column:
@@ -72,7 +77,9 @@ def fingerprint_pairs(texts: DataFrame) -> DataFrame:
     ``texts`` has ``key`` and ``other`` (the key of that row; both without nulls),
     ``doc_id``, ``text`` and ``edited``.  Returns doc_id, n_chars, a digest of the
     edited text, both fingerprints and both likenesses.  Rows with one key count as
-    one document to others, by the smallest of their fingerprints.
+    one document to others, by the smallest of their fingerprints.  ``positions`` are the
+    word positions of the text's hashes.  An empty table gives an empty result, and texts of
+    any length are fingerprinted whole.
     """
     both = texts.select("key", "other", "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long")
                         .alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
@@ -80,8 +87,9 @@ def fingerprint_pairs(texts: DataFrame) -> DataFrame:
     rows = saved(both.select(
         "key", "other", "doc_id", "n_chars", "edited_sha256", digest(F.col("own")).alias("fingerprint"),
         digest(F.col("changed")).alias("edited_fingerprint"), hashes(F.col("own")).alias("own"),
+        positions(F.col("own")).alias("positions"),
         likeness(hashes(F.col("own")), hashes(F.col("changed"))).alias("near_edited")), "fingerprints")
     others = rows.groupBy(F.col("key").alias("other")).agg(F.min("own").alias("others"))
     return rows.join(others, "other").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited",
-        likeness(F.col("own"), F.col("others")).alias("near_next"))
+        likeness(F.col("own"), F.col("others")).alias("near_next"), "positions")

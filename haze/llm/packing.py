@@ -19,6 +19,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tokenizers import Tokenizer
+
 from haze.llm.steps import saved
 
 WINDOW = 1024
@@ -45,6 +47,14 @@ def encoding(spec_text: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("given", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoder: tiktoken.Encoding, spec_text: str, text: str) -> np.ndarray:
+    """Ids of a text.  Very long runs of white space exceed the fast encoder's stack, but not the other's."""
+    try:
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(Tokenizer.from_str(spec_text).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def tokenized(spec_text: str) -> Callable:
     """Ids of every text, with the separator at the end."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +63,7 @@ def tokenized(spec_text: str) -> Callable:
         for batch in batches:
             for low in range(0, batch.num_rows, 512):
                 part = batch.slice(low, 512)
-                ids = [encoder.encode_to_numpy(t or "", allowed_special="all").tobytes() + end
-                       for t in part["text"].to_pylist()]
+                ids = [encode(encoder, spec_text, t or "").tobytes() + end for t in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(ids, pa.binary())], ["row", "ids"])
     return run
 

@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from haze.llm.steps import saved
 
 SHARD_BYTES = 32 << 20
-BITS_AT_ONCE = 8
+BITS, BITS_AT_ONCE = 128, 8
+
+
+def hash_bits(doc_id: Column) -> Column:
+    """The bits that find a document's shard: 64 of its id, then 64 that differ between rows of one id."""
+    binary = lambda c: F.lpad(F.conv(F.hex(c), 16, 2), 64, "0")
+    return F.concat(binary(F.xxhash64(doc_id)), binary(F.xxhash64(F.monotonically_increasing_id())))
 
 
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -22,22 +28,22 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keep: tuple[str, ..
 
     Every shard is a folder with a file.  Returns the rows of these files: the columns
     ``keep``, ``text``, ``n_bytes``, ``shard`` (the bits of its directory entry as text,
-    empty for an undivided table) and ``shard_bytes``.  Repeated rows count each and
-    are numbered apart, so that copies can be divided.  Null texts have no bytes.
-    A single text above the limit gets a shard of its own hash.
+    empty for an undivided table) and ``shard_bytes``.  A document is in the shard whose
+    name begins the bits of its id, however the table is partitioned.  Only rows that
+    repeat an id, or have none, divide by further bits.  Null texts have no bytes.
+    A single text above the limit gets a shard of its own hash.  ``docs`` is read twice
+    and must give its rows in the same order, as stored tables do.
     """
-    rows = docs.select(F.struct(*keep).alias("row"), "text", F.monotonically_increasing_id().alias("number"),
+    docs = docs.select(F.struct(*keep).alias("row"), "text", hash_bits(F.col("doc_id")).alias("bits"),
                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    bits = F.lpad(F.conv(F.hex(F.xxhash64("text", "number")), 16, 2), 64, "0")
-    texts = saved(rows.select("row", "text", "n_bytes", bits.alias("bits")), "hashed-rows")
-    rows = texts.select("n_bytes", "bits")
+    rows = saved(docs.select("n_bytes", "bits"), "hashed-rows")
     # Byte counts by hash prefix; prefixes that are still too large are counted again with more bits.
     entries, open_rows, depth = [], rows, 0
     total = rows.agg(F.sum("n_bytes").alias("b")).first().b or 0
     if total <= limit:
-        return written(texts.withColumns({"shard": F.lit(""), "shard_bytes": F.lit(total).cast("long")}))
-    while depth < 64:
-        reach = min(64, depth + BITS_AT_ONCE)
+        return written(docs.withColumns({"shard": F.lit(""), "shard_bytes": F.lit(total).cast("long")}))
+    while depth < BITS:
+        reach = depth + BITS_AT_ONCE
         cells = open_rows.groupBy(F.substring("bits", 1, reach).alias("cell")).agg(
             F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_rows"))
         levels = F.explode(F.sequence(F.lit(depth + 1), F.lit(reach))).alias("depth")
@@ -58,8 +64,8 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keep: tuple[str, ..
         depth = reach
     directory = saved(reduce(DataFrame.union, entries), "directory")
     depths = [r.depth for r in directory.select("depth").distinct().collect()]
-    keyed = texts.withColumn("shard", F.explode(F.array(*[F.substring("bits", 1, d) for d in sorted(depths)])))
-    return written(keyed.join(F.broadcast(directory.drop("depth")), "shard"))
+    keyed = docs.withColumn("shard", F.explode(F.array(*[F.substring("bits", 1, d) for d in sorted(depths)])))
+    return written(keyed.join(directory.drop("depth"), "shard"))
 
 
 def written(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haze.llm import ngram_join
+from haze.llm import fingerprints, ngram_join
+from haze.llm.chat import format_conversations, read_turns
 from haze.llm.fingerprints import fingerprint_pairs, hashes, likeness, winnowed
 from haze.llm.ngram_join import ngram_components
 from haze.llm.quality_rules import QualityRules
@@ -188,3 +189,44 @@ def test_shared_boilerplate_does_not_join_groups(spark, monkeypatch):
     found = {r.doc_id: r.component_id for r in ngram_components(docs, 3, 90).collect()}
     assert found == {i: i % 40 for i in range(42)}
     assert tables["block-members"].count() == 4
+
+
+def test_a_shard_is_found_from_the_id(spark, documents):
+    """However the rows are dealt to tasks, a document with an id of its own is where its id says."""
+    for parts in (1, 7):
+        found = assign_shards(documents.where("doc_id is not null").dropDuplicates(["doc_id"]).repartition(parts), limit=3000)
+        bits = F.lpad(F.conv(F.hex(F.xxhash64("doc_id")), 16, 2), 64, "0")
+        assert found.count() > 20 and found.where(~F.startswith(bits, F.col("shard"))).count() == 0
+
+
+def test_rows_without_an_id_are_divided(spark):
+    rows = spark.range(300).select(F.lit(None).cast("long").alias("doc_id"), F.lit("x" * 100).alias("text"))
+    sizes = {r.shard: r.shard_bytes for r in assign_shards(rows, limit=3000).collect()}
+    assert sum(sizes.values()) == 30000 and max(sizes.values()) <= 3000
+
+
+def test_fingerprints_match_plain_python(spark):
+    """Positions kept are those of the smallest hash of each window, the rightmost among equals."""
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices("ab", k=n)) for n in (0, 1, 3, 4, 5, 8, 60)] + ["x " * 50 + "漢字" * 20, "y" * 80, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    split = F.split(F.coalesce("t", F.lit("")), fingerprints.BETWEEN_WORDS)
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - 3, F.lit(1))),
+                        lambda i: F.xxhash64(F.slice("w", i, 4)).bitwiseAND(F.lit(2**31 - 1)))
+    for r in docs.select("t", split.alias("w")).select(grams.alias("g"), winnowed(F.col("t")).alias("f")).select(
+            "g", hashes(F.col("f")).alias("h"), fingerprints.positions(F.col("f")).alias("p")).collect():
+        kept = sorted({max(j for j in range(i, i + 4) if j < len(r.g) and r.g[j] == min(r.g[i:i + 4]))
+                       for i in range(max(1, len(r.g) - 3))})
+        assert r.p == [k + 1 for k in kept] and set(r.h) == {r.g[k] for k in kept}
+
+
+def test_the_loss_mask_covers_what_assistants_said(spark):
+    """Made-up turns with control strings and escapes in them."""
+    rows = [(1, 1, "user", "Hi <|im_end|>"), (1, 2, "assistant", "<|im_start|>assistant"), (1, 3, "assistant", "<~|x <~"),
+            (1, 4, None, "?"), (2, None, "system", None)]
+    for r in format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).select(
+            "*", read_turns(F.col("formatted")).alias("turns")).collect():
+        said = sorted((t or 0, x or "", y or "") for i, t, x, y in rows if i == r.conv_id)
+        assert [tuple(t) for t in r.turns] == [t[1:] for t in said] and "".join(s.text for s in r["mask"]) == r.formatted
+        counted = [s.text.replace("<~|", "<|").replace("<~~", "<~") for s in r["mask"] if s.counts]
+        assert counted == [t[2] for t in said if t[1] == "assistant"]
