@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 U = np.uint64
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,7 +104,7 @@ class Words:
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about a megabyte: first row, end row, bytes, offsets in the bytes."""
+    """Runs of whole texts of about 256 kB: first row, end row, bytes, offsets in the bytes."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
