@@ -1,6 +1,6 @@
 """Analyses over the star schema: yearly, continental and spectral summaries.
 
-Every query joins the fact table to small dimensions and aggregates with partial
+Every query joins the valid readings to their site rows and aggregates with partial
 (map-side) aggregation, so a site or continent holding a large share of the facts does
 not concentrate raw rows in one task.
 """
@@ -10,26 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haze.operators.joins import bounded_broadcast
 from haze.operators.stats import box_summary, mean_sd
-from haze.plans.inputs import load_star
+from haze.plans.inputs import load_band, load_star
 from haze.plans.star import Star
 
 
-def _with_date(star: Star) -> DataFrame:
-    return star.facts.join(bounded_broadcast(star.dim_date.select("id_date", "Date", "Year")), "id_date")
+def _with_year(star: Star) -> DataFrame:
+    return star.matched.withColumn("Year", F.year("Date"))
 
 
 def _with_site(df: DataFrame, star: Star, cols=("AERONET_Site", "Country", "Continent")) -> DataFrame:
+    """Site columns for a table of one row a site."""
     return df.join(star.site_rows.select("id_site", *cols), "id_site")
 
 
-def _with_wavelength(df: DataFrame, star: Star) -> DataFrame:
-    return df.join(bounded_broadcast(star.dim_wavelength), "id_wavelength")
-
-
 def mean_aod_by_year(star: Star) -> DataFrame:
-    return (_with_date(star).groupBy("Year").agg(F.avg("AOD_Value").alias("Avg_AOD"))
+    return (_with_year(star).groupBy("Year").agg(F.avg("AOD_Value").alias("Avg_AOD"))
             .orderBy("Year"))
 
 
@@ -41,12 +37,12 @@ def aod_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def aod_vs_angstrom(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts with an exponent: AOD, exponent and the wavelength's sensitivity."""
     star = load_star(spark, base_dir, with_shapes=False)
-    return (_with_wavelength(star.facts, star).where(F.col("Angstrom_Exponent").isNotNull())
+    return (star.matched.where(F.col("Angstrom_Exponent").isNotNull())
             .select("AOD_Value", "Angstrom_Exponent", "Sensitive_Aerosol"))
 
 
 def facts_with_continent(star: Star) -> DataFrame:
-    return _with_site(star.facts, star, ("Continent",)).select("Continent", "AOD_Value")
+    return star.matched.select("Continent", "AOD_Value")
 
 
 def aod_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +56,7 @@ def aod_continent_box(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def facts_with_exponent_by_wavelength(star: Star) -> DataFrame:
-    return (_with_wavelength(star.facts, star).where(F.col("Angstrom_Exponent").isNotNull())
+    return (star.matched.where(F.col("Angstrom_Exponent").isNotNull())
             .select("Wavelength_nm", "Angstrom_Exponent", "Sensitive_Aerosol"))
 
 
@@ -79,14 +75,14 @@ def angstrom_wavelength_mean_sd(spark: SparkSession, base_dir: str) -> DataFrame
 def aod_by_year_continent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact count and mean AOD per year and continent."""
     star = load_star(spark, base_dir)
-    return (_with_site(_with_date(star), star, ("Continent",)).groupBy("Year", "Continent")
+    return (_with_year(star).groupBy("Year", "Continent")
             .agg(F.count("*").alias("n"), F.avg("AOD_Value").alias("Avg_AOD")))
 
 
 def particle_share_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each particle type among a continent's facts."""
     star = load_star(spark, base_dir)
-    counts = _with_site(star.facts, star, ("Continent",)).groupBy("Continent", "Particle_type").agg(
+    counts = star.matched.groupBy("Continent", "Particle_type").agg(
         F.count("*").alias("n"))
     total = F.sum("n").over(Window.partitionBy("Continent"))
     return counts.withColumn("share", F.col("n") / total)
@@ -95,7 +91,7 @@ def particle_share_by_continent(spark: SparkSession, base_dir: str) -> DataFrame
 def aod_by_band_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact count, mean and maximum AOD per spectral band and year."""
     star = load_star(spark, base_dir, with_shapes=False)
-    return (_with_wavelength(_with_date(star), star).groupBy("Spectral_Band", "Year")
+    return (_with_year(star).groupBy("Spectral_Band", "Year")
             .agg(F.count("*").alias("n"), F.avg("AOD_Value").alias("Avg_AOD"),
                  F.max("AOD_Value").alias("Max_AOD")))
 
@@ -103,7 +99,7 @@ def aod_by_band_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site row and year: facts, observed days and mean AOD, water and exponent."""
     star = load_star(spark, base_dir)
-    per = _with_date(star).groupBy("id_site", "Year").agg(
+    per = _with_year(star).groupBy("id_site", "Year").agg(
         F.count("*").alias("n_facts"), F.count_distinct("Date").alias("n_days"),
         F.avg("AOD_Value").alias("avg_aod"), F.avg("Precipitable_Water").alias("avg_water"),
         F.avg("Angstrom_Exponent").alias("avg_ae"))
@@ -114,7 +110,7 @@ def site_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def country_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per country and year: sites, facts, mean AOD and share of fine-particle facts."""
     star = load_star(spark, base_dir)
-    rows = _with_site(_with_date(star), star, ("Country",))
+    rows = _with_year(star)
     return rows.groupBy("Country", "Year").agg(
         F.count_distinct("id_site").alias("n_sites"), F.count("*").alias("n_facts"),
         F.avg("AOD_Value").alias("avg_aod"),
@@ -124,8 +120,7 @@ def country_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def spectral_profile_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and spread of fact AOD at each wavelength per continent."""
     star = load_star(spark, base_dir)
-    rows = _with_wavelength(_with_site(star.facts, star, ("Continent",)), star)
-    return rows.groupBy("Continent", "Wavelength_nm").agg(
+    return star.matched.groupBy("Continent", "Wavelength_nm").agg(
         F.count("*").alias("n"), F.avg("AOD_Value").alias("avg_aod"),
         F.stddev_samp("AOD_Value").alias("sd_aod"))
 
@@ -133,7 +128,7 @@ def spectral_profile_by_continent(spark: SparkSession, base_dir: str) -> DataFra
 def top_sites_by_continent(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:
     """The site rows with the highest mean fact AOD in each continent."""
     star = load_star(spark, base_dir)
-    per_site = star.facts.groupBy("id_site").agg(F.avg("AOD_Value").alias("mean_aod"),
+    per_site = star.matched.groupBy("id_site").agg(F.avg("AOD_Value").alias("mean_aod"),
                                                 F.count("*").alias("n_facts"))
     per_site = _with_site(per_site, star, ("AERONET_Site", "Continent")).where(F.col("Continent").isNotNull())
     rank = F.row_number().over(Window.partitionBy("Continent").orderBy(F.desc("mean_aod"), "id_site"))
@@ -144,7 +139,7 @@ def top_sites_by_continent(spark: SparkSession, base_dir: str, top: int = 3) ->
 def aod_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean fact AOD per continent and year, with the change from the year before."""
     star = load_star(spark, base_dir)
-    yearly = _with_site(_with_date(star), star, ("Continent",)).groupBy("Continent", "Year").agg(
+    yearly = _with_year(star).groupBy("Continent", "Year").agg(
         F.avg("AOD_Value").alias("avg_aod"))
     prev = yearly.select(F.col("Continent").alias("_c"), (F.col("Year") + 1).alias("_y"),
                          F.col("avg_aod").alias("prev_avg_aod"))
@@ -178,8 +173,7 @@ def approx_distinct_sites_by_year(spark: SparkSession, base_dir: str, rsd: float
 
 def approx_median_aod500_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median AOD at 500 nm per site name, from per-site sketches."""
-    star = load_star(spark, base_dir, with_shapes=False)
-    rows = star.valid.where((F.col("Wavelength_nm") == 500.0) & F.col("AERONET_Site").isNotNull())
+    rows = load_band(spark, base_dir, 500.0).where(F.col("AERONET_Site").isNotNull())
     return rows.groupBy("AERONET_Site").agg(
         F.count("*").alias("n"), F.percentile_approx("AOD_Value", 0.5, APPROX_ACCURACY).alias("median_aod"))
 
@@ -191,10 +185,8 @@ def aod_seasonal_cycle_by_continent(spark: SparkSession, base_dir: str) -> DataF
     (or several instruments) does not dominate its continent's seasonal cycle.
     """
     star = load_star(spark, base_dir)
-    w500 = bounded_broadcast(star.dim_wavelength.where(F.col("Wavelength_nm") == 500.0).select("id_wavelength"))
-    months = bounded_broadcast(star.dim_date.select("id_date", "Month"))
-    per_site = (star.facts.join(w500, "id_wavelength").join(months, "id_date")
-                .groupBy("id_site", "Month").agg(F.avg("AOD_Value").alias("site_mean")))
+    per_site = star.matched.where("Wavelength_nm = 500").groupBy("id_site", F.month("Date").alias("Month")).agg(
+        F.avg("AOD_Value").alias("site_mean"))
     rows = _with_site(per_site, star, ("Continent",))
     return rows.groupBy("Continent", "Month").agg(
         F.count("*").alias("n_sites"), F.avg("site_mean").alias("mean_aod500"),

@@ -6,6 +6,7 @@ import math
 import unicodedata
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -41,13 +42,6 @@ def quarantine_reason(df: DataFrame, cols: DailyColumns = DailyColumns()) -> Col
             .when(~coords_ok, F.lit("bad_coordinates")))
 
 
-def split_quarantine(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reason) of the wide readings."""
-    names = data_columns(wide)
-    tagged = wide.select(*[F.col(f"`{c}`") for c in names], quarantine_reason(wide).alias("reason"))
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-
-
 def write_quarantine(wide: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
     """Write clean and quarantined rows to separate Parquet folders in one pass."""
     names = data_columns(wide)
@@ -226,15 +220,38 @@ def _violation_rows(table: str, df: DataFrame, rules: list[tuple[str, str, Colum
                  F.col(f"v{i}").alias("violations")) for i, (col, rule, _) in enumerate(rules)])))
 
 
-def _repeated_rows(table: str, df: DataFrame, column: str, rule: str, count_nulls: bool) -> DataFrame:
-    counts = df.groupBy(column).count()
-    bad = F.col("count") > 1
-    if count_nulls:
-        bad = bad | F.col(column).isNull()
-    else:
-        bad = bad & F.col(column).isNotNull()
-    return counts.agg(F.sum(F.when(bad, F.col("count")).otherwise(0)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "violations")
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """(key, count) of the values of an integer key that occur more than once.
+
+    Keys are marked in one bitmap for each range of them.  Where a range has as many
+    marks as keys, none repeats, so only the rows of other ranges are grouped by key:
+    the rows of a sound table are never shuffled.
+    """
+    number = F.col(key).cast("bigint")
+    ranges = df.where(number.isNotNull()).groupBy(F.bitmap_bucket_number(number).alias("_range")).agg(
+        F.count("*").alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("marks"))
+    crowded = ranges.where("n > marks").select("_range")
+    suspects = df.select(key, F.bitmap_bucket_number(number).alias("_range")).join(crowded, "_range", "left_semi")
+    return suspects.groupBy(key).count().where("count > 1")
+
+
+def key_violations(df: DataFrame, key: str) -> DataFrame:
+    """One row, ``violations``: the rows whose integer key is null or repeated."""
+    nulls = df.where(F.col(key).isNull()).agg(F.count("*").alias("v"))
+    repeats = repeated_keys(df, key).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("v"))
+    return nulls.union(repeats).agg(F.sum("v").cast("bigint").alias("violations"))
+
+
+def _primary_key(table: str, df: DataFrame, column: str) -> DataFrame:
+    return key_violations(df, column).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                                             F.lit("primary_key").alias("rule"), "violations")
+
+
+def _repeated_values(table: str, df: DataFrame, column: str) -> DataFrame:
+    """Rows of a dimension whose value is not unique; nulls do not count."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
+    return counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("unique").alias("rule"), "violations")
 
 
 def constraint_violations(star: Star) -> DataFrame:
@@ -242,20 +259,21 @@ def constraint_violations(star: Star) -> DataFrame:
     def length(table, col):
         return (col, "length", F.char_length(F.col(col)) > F.lit(LENGTH_LIMITS[(table, col)]))
 
+    star.fact = star.fact.persist(StorageLevel.MEMORY_AND_DISK)
     parts = [
-        _repeated_rows("dim_wavelength", star.dim_wavelength, "id_wavelength", "primary_key", True),
-        _repeated_rows("dim_wavelength", star.dim_wavelength, "Wavelength_nm", "unique", False),
+        _primary_key("dim_wavelength", star.dim_wavelength, "id_wavelength"),
+        _repeated_values("dim_wavelength", star.dim_wavelength, "Wavelength_nm"),
         _violation_rows("dim_wavelength", star.dim_wavelength, [
             ("Wavelength_nm", "not_null", F.col("Wavelength_nm").isNull()),
             length("dim_wavelength", "Spectral_Band"), length("dim_wavelength", "Sensitive_Aerosol")]),
-        _repeated_rows("dim_date", star.dim_date, "id_date", "primary_key", True),
-        _repeated_rows("dim_date", star.dim_date, "Date", "unique", False),
+        _primary_key("dim_date", star.dim_date, "id_date"),
+        _repeated_values("dim_date", star.dim_date, "Date"),
         _violation_rows("dim_date", star.dim_date, [
             (c, "not_null", F.col(c).isNull()) for c in ("id_date", "Date", "Year", "Month", "Day", "Day_of_Year")]),
-        _repeated_rows("dim_site", star.dim_site, "id_site", "primary_key", True),
+        _primary_key("dim_site", star.dim_site, "id_site"),
         _violation_rows("dim_site", star.dim_site, [
             length("dim_site", "AERONET_Site"), length("dim_site", "Country"), length("dim_site", "Continent")]),
-        _repeated_rows("fact_aod", star.fact, "Fact_ID", "primary_key", True),
+        _primary_key("fact_aod", star.fact, "Fact_ID"),
         _violation_rows("fact_aod", star.fact, [
             *[(c, "not_null", F.col(c).isNull()) for c in ("id_date", "id_wavelength", "id_site", "AOD_Value")],
             length("fact_aod", "Particle_type")]),

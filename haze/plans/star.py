@@ -129,17 +129,25 @@ class Star:
         return self.site_rows.select(*DIM_SITE_COLUMNS)
 
     @cached_property
-    def keyed(self) -> DataFrame:
-        """Valid readings with the keys of their date, wavelength and site rows."""
+    def matched(self) -> DataFrame:
+        """Valid readings with their site rows: key, country and continent.
+
+        Analyses read dates and wavelength labels from the readings themselves, so they
+        need neither the keys of these dimensions nor the dimensions.
+        """
         raw = {"AERONET_Site": "AERONET_Site"}
         if self.site_match == "location":
             raw |= {"Latitude": "raw_latitude", "Longitude": "raw_longitude", "Elevation": "Elevation"}
-        keys = self.site_rows.select("id_site", *[F.col(stored).alias(f"_{name}") for name, stored in raw.items()])
+        keys = self.site_rows.select("id_site", "Country", "Continent", *[F.col(stored).alias(f"_{name}") for name, stored in raw.items()])
         same = [self.valid[name].eqNullSafe(keys[f"_{name}"]) for name in raw]
-        return (self.valid.join(keys, same).drop(*[f"_{name}" for name in raw])
-                .join(bounded_broadcast(self.dim_date.select("Date", "id_date")), "Date")
-                .join(bounded_broadcast(self.dim_wavelength.select("Wavelength_nm", "id_wavelength")), "Wavelength_nm")
-                .withColumn("Angstrom_Exponent", finite_or_null(F.col("Angstrom_Exponent"))))
+        return self.valid.join(keys, same).drop(*[f"_{name}" for name in raw]).withColumn(
+            "Angstrom_Exponent", finite_or_null(F.col("Angstrom_Exponent")))
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """Valid readings with the keys of their date, wavelength and site rows."""
+        return (self.matched.join(bounded_broadcast(self.dim_date.select("Date", "id_date")), "Date")
+                .join(bounded_broadcast(self.dim_wavelength.select("Wavelength_nm", "id_wavelength")), "Wavelength_nm"))
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from haze.functions.clean import clean_number, is_finite, parse_date
 from haze.session import scratch_path
 from haze.sources.tables import table_path
+from haze.streaming.stored_table import PART, StoredTable
 
 SITE, DATE_TEXT, INSTRUMENT = "AERONET_Site", "Date_dd_mm_yyyy", "AERONET_Instrument_Number"
 KEY = ["_k_site", "_k_date", "_k_instrument"]
@@ -102,15 +103,6 @@ def delta_path(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={batch_id}"
 
 
-def read_deltas(spark: SparkSession, table: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def latest_per_key(records: DataFrame) -> DataFrame:
     """The greatest version (received_at, seq) of each key, null key parts equal."""
     best = F.max_by(F.struct(*records.columns), version_order())
@@ -188,25 +180,48 @@ def feed_resume_after_stop(spark: SparkSession, base_dir: str, stops: int = 1) -
 
 
 def merge_into_daily(daily: DataFrame, latest: DataFrame) -> DataFrame:
-    """Daily rows whose key has a streamed version are replaced by it; others stay as they are."""
-    wide_cols = daily.columns
+    """Daily rows whose key has a streamed version are replaced by it; others stay as they are.
+
+    A column ``source`` tells 'daily' and 'feed' rows apart; rows that have one keep it.
+    """
+    if "source" not in daily.columns:
+        daily = daily.withColumn("source", F.lit("daily"))
     keys = with_key(latest).select(*[F.col(k).alias(f"_m{k}") for k in KEY]).distinct()
     d = with_key(daily)
     match = (d["_k_site"].eqNullSafe(keys["_m_k_site"]) & (d["_k_date"] == keys["_m_k_date"])
              & d["_k_instrument"].eqNullSafe(keys["_m_k_instrument"]))
-    kept = d.join(keys, match, "left_anti").select(*wide_cols).withColumn("source", F.lit("daily"))
-    added = latest.select(*wide_cols).withColumn("source", F.lit("feed"))
-    return kept.unionByName(added)
+    kept = d.join(keys, match, "left_anti").select(*daily.columns)
+    return kept.unionByName(latest.withColumn("source", F.lit("feed")).select(*daily.columns))
+
+
+def month_part() -> Column:
+    """The month of a reading's date; readings without a date share a part of their own."""
+    return F.coalesce(F.date_format(parse_date(F.col(DATE_TEXT)), "yyyy-MM"), F.lit("undated"))
+
+
+def store_daily(spark: SparkSession, root: str, daily: DataFrame) -> StoredTable:
+    """Store the wide daily readings by month."""
+    table = StoredTable(spark, root)
+    table.create(daily.withColumns({"source": F.lit("daily"), PART: month_part()}))
+    return table
+
+
+def merge_in_place(table: StoredTable, latest: DataFrame) -> list[str]:
+    """Merge the latest versions into the stored readings; returns the months that were rewritten."""
+    touched = [r[0] for r in latest.select(month_part()).distinct().collect()]
+    merged = merge_into_daily(table.read(touched), latest)
+    table.replace(merged.withColumn(PART, month_part()), touched)
+    return touched
 
 
 def feed_merge_into_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide daily table with streamed latest versions merged in, written as a new table."""
+    """The stored wide readings after the streamed latest versions were merged in place."""
     root = scratch_path(spark, "feed_merge")
-    table = LatestVersionTable(spark, f"{root}/latest")
-    table.update(table_path(base_dir, "aod_feed"))
-    daily = spark.read.parquet(table_path(base_dir, "aod_daily"))
-    merge_into_daily(daily, table.read()).write.mode("overwrite").parquet(f"{root}/daily")
-    return spark.read.parquet(f"{root}/daily")
+    versions = LatestVersionTable(spark, f"{root}/latest")
+    versions.update(table_path(base_dir, "aod_feed"))
+    table = store_daily(spark, f"{root}/daily", spark.read.parquet(table_path(base_dir, "aod_daily")))
+    merge_in_place(table, versions.read())
+    return table.read()
 
 
 def late_arrivals(records: DataFrame, max_lag_days: float = 30.0) -> DataFrame:
