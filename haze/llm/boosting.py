@@ -6,27 +6,33 @@ import numpy as np
 
 
 class BoostedTrees:
-    """Complete binary trees over binned features; the sum of their leaves is the log odds."""
+    """Complete binary trees over binned features; the sum of their leaves is the log odds.
+
+    Each tree chooses among a random ``share`` of the features.
+    """
 
     def __init__(self, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 4, bins: int = 32,
-                 rate: float = 0.3, ridge: float = 1.0):
+                 rate: float = 0.3, ridge: float = 1.0, share: float = 0.5, seed: int = 1):
         self.depth = depth
         self.edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins)[1:-1])) for column in rows.T]
         binned = self.bin(rows)
+        columns = np.ascontiguousarray(binned.T)
         self.feature = np.zeros((trees, 2**depth), np.int64)
         self.bound = np.full((trees, 2**depth), bins)
         self.leaf = np.zeros((trees, 2**depth))
         odds = np.zeros(len(rows))
+        draw = np.random.default_rng(seed)
         for tree in range(trees):
             chance = 1 / (1 + np.exp(-odds))
             slope, curve = labels - chance, chance * (1 - chance)
             node = np.ones(len(rows), np.int64)
+            chosen = np.flatnonzero(draw.permutation(len(columns)) < share * len(columns))
             for level in range(depth):
                 first, width = 2**level, 2**level * bins
                 cell = (node - first) * bins
                 best = np.full(first, 1e-9)
-                for feature, column in enumerate(binned.T):
-                    g, h = (np.bincount(cell + column, x, width).reshape(first, bins).cumsum(axis=1)
+                for feature in chosen:
+                    g, h = (np.bincount(cell + columns[feature], x, width).reshape(first, bins).cumsum(axis=1)
                             for x in (slope, curve))
                     left, right = g**2 / (h + ridge), (g[:, -1:] - g)**2 / (h[:, -1:] - h + ridge)
                     gain = left + right - g[:, -1:]**2 / (h[:, -1:] + ridge)

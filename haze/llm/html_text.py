@@ -1,7 +1,8 @@
 """Main text of web pages.
 
-Boosted trees score every node of a page by its own shape and that of its
-surroundings.  The best set of nodes is then chosen for the page as a whole: a node
+Boosted trees score every node of a page by its own shape, that of its surroundings
+and the tokens of its attributes.  What a token says is learned, in hashed buckets;
+an unknown one says nothing, and then the shape decides.  The best set of nodes is then chosen for the page as a whole: a node
 can only be kept together with all nodes around it, so that no kept paragraph
 stands in a rejected part.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -37,12 +39,9 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 KINDS = ["article", "main", "section", "div", "p", "ul", "li", "table", "blockquote", "nav", "aside", "header", "footer",
          "form", "body"]
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-#: Parts of class names that sites use around articles, and for them.
-OUTER_NAMES = re.compile(r"\b(ads?|adverts?|advertisement|sponsor\w*|promo\w*|banner|nav\w*|topnav|menu|breadcrumbs?|toolbar|"
-                         r"header|masthead|footer|copyright|legal|sidebar|widget|related|trending|rail|cookies?|notice|"
-                         r"consent|newsletter|alert|popup|modal|search|subscribe|login|signup|form|comments?|replies|reply|"
-                         r"disqus|discussion|share|social|bottom|top|complementary|contentinfo|navigation)\b")
-INNER_NAMES = re.compile(r"\b(article|content|post|entry|story|body|text|main|prose)\b")
+#: Signs that legal lines and lists of links are full of.
+SIGNS = re.compile("[©®|·•»›→]")
+NAME_BUCKETS = 4096
 
 
 class Page:
@@ -129,34 +128,62 @@ class Page:
             column.append(value)
         return len(self.parent) - 1
 
-    def features(self) -> np.ndarray:
-        """One row a node: subtree density, names, depth, siblings, and the same of the parent."""
-        n = len(self.parent)
-        parent = np.array(self.parent)
-        chars = np.array([len(t) for t in self.text], float)
-        marks = np.array([t.count(".") + t.count(",") for t in self.text], float)
-        linked, runs, nodes = np.array(self.linked, float), (chars > 0).astype(float), np.ones(n)
-        sums = np.stack([chars, marks, linked, runs, nodes], axis=1)
-        depth, order = [0] * n, [0] * n
-        outer = [len(OUTER_NAMES.findall(x)) if x else 0 for x in self.names]
-        inner = [len(INNER_NAMES.findall(x)) if x else 0 for x in self.names]
-        outside = [0] * n
-        children = [0] * n
-        unlike = {"nav", "aside", "header", "footer", "form"}
+    def features(self, tokens: list[float]) -> np.ndarray:
+        """One row a node: subtree density, learned attribute tokens, place in the page, siblings, and its parents' rows.
+
+        Two places guide the rest: the core, which directly holds the most unlinked
+        text, and the title, the last top heading that is not behind the core.
+        """
+        n, parent = len(self.parent), np.array(self.parent)
+        depth, order, children, nodes = [0] * n, [0] * n, [0] * n, [1] * n
         for i in range(1, n):
             p = self.parent[i]
             depth[i], order[i] = depth[p] + 1, children[p]
             children[p] += 1
-            outside[i] = outside[p] + outer[i] + (self.tag[i] in unlike)
         for i in range(n - 1, 0, -1):
-            sums[self.parent[i]] += sums[i]
-        size = np.maximum(sums[:, 0], 1)
-        kind = np.array([KINDS.index(t) if t in KINDS else len(KINDS) + (t in HEADINGS) + 2 * (t == "") for t in self.tag])
-        own = np.stack([np.log1p(sums[:, 0]), sums[:, 1] / size, sums[:, 2] / size, sums[:, 4] / size,
-                        sums[:, 0] / np.maximum(sums[:, 3], 1), np.array(outer), np.array(inner), kind], axis=1)
-        up = np.maximum(parent, 0)
-        extra = np.stack([np.array(depth), np.array(order), np.array(order) / np.maximum(np.array(children)[up], 1),
-                          np.array(children)[up], sums[:, 0] / size[0], np.array(outside)], axis=1)
+            nodes[self.parent[i]] += nodes[i]
+        index, up = np.arange(n), np.maximum(parent, 0)
+        end = index + nodes
+        chars = np.array([len(t) for t in self.text], float)
+        linked = np.array(self.linked, float)
+        cells = np.stack([chars, [t.count(".") + t.count(",") for t in self.text], linked, chars > 0,
+                          [len(SIGNS.findall(t)) for t in self.text]], axis=1)
+        before = np.concatenate((np.zeros((1, cells.shape[1])), cells.cumsum(axis=0)))
+        sums = before[end] - before[:-1]
+        size, page = np.maximum(sums[:, 0], 1), max(before[-1, 0], 1)
+        share = sums[:, 0] / page
+
+        keys = list(zip(self.parent, self.tag, self.names))
+        same = Counter(keys)
+        alike = [same[key] if held > 2 else 0 for key, held in zip(keys, nodes)]
+        said = {x: token_score(tokens, x) for x in {*self.names, *(f"<{t}" for t in self.tag)}}
+        name, kinds = [said[x] for x in self.names], [said[f"<{t}"] for t in self.tag]
+        # Elements that hold most of the page are frames; their names say little about what is inside.
+        low_name, low_kind = [0.0] * n, [0.0] * n
+        for i in range(1, n):
+            p, frame = self.parent[i], share[i] > 0.5
+            low_name[i] = low_name[p] if frame else min(low_name[p], name[i])
+            low_kind[i] = low_kind[p] if frame else min(low_kind[p], kinds[i])
+
+        plain = np.maximum(chars - linked, 0)
+        held = np.bincount(up, plain, n) + np.bincount(up[up], plain, n)
+        core = int(held.argmax())
+        titles = [i for i in range(n) if self.tag[i] == "h1" and i < end[core]]
+        title = titles[-1] if titles else 0
+        place = lambda at: np.where(index >= end[at], 3, np.where(index >= at, 2, np.where(end > at, 1, 0)))
+        common = [0] * n
+        for i in range(1, n):
+            common[i] = i if i <= core < end[i] else common[self.parent[i]]
+        apart = depth[core] - np.array(depth)[common]
+
+        kind = [KINDS.index(t) if t in KINDS else len(KINDS) + (t in HEADINGS) + 2 * (t == "") for t in self.tag]
+        own = np.stack([np.log1p(sums[:, 0]), sums[:, 1] / size, sums[:, 2] / size, np.array(nodes) / size,
+                        sums[:, 0] / np.maximum(sums[:, 3], 1), sums[:, 4] / np.maximum(sums[:, 3], 1), name, kind, alike],
+                       axis=1)
+        around = np.array(children)[up]
+        extra = np.stack([depth, order, order / np.maximum(around, 1), around, share, before[:-1, 0] / page,
+                          1 - before[end, 0] / page, low_name, low_kind, held / max(held[core], 1), place(core), apart,
+                          place(title), place(self.parent[title] if title else 0)], axis=1)
         return np.concatenate((own, extra, own[up], own[up[up]]), axis=1)
 
     def main_text(self, odds: np.ndarray) -> str:
@@ -171,15 +198,49 @@ class Page:
         return "\n".join(text for text, keep in zip(self.text, kept) if keep and text)
 
 
-def trained(pages: int = 400, seed: int = 1) -> BoostedTrees:
-    """Trees fitted on the nodes of random layouts."""
+def token_buckets(names: str) -> list[int]:
+    return [zlib.crc32(token.encode(errors="replace")) % NAME_BUCKETS for token in names.split()]
+
+
+def token_score(tokens: list[float], names: str) -> float:
+    """Mean of what the tokens say; no tokens, and the tag of a text run, say nothing."""
+    buckets = token_buckets(names) if names != "<" else []
+    return sum(tokens[b] for b in buckets) / max(len(buckets), 1)
+
+
+def learned_tokens(pages: list[Page]) -> list[float]:
+    """For each bucket of attribute and tag tokens, the log odds that its elements belong to the main text."""
+    seen = np.zeros((2, NAME_BUCKETS))
+    for page in pages:
+        for tag, names, label in zip(page.tag, page.names, page.labels):
+            if tag:
+                for bucket in {*token_buckets(f"<{tag}"), *token_buckets(names)}:
+                    seen[int(label), bucket] += 1
+    return np.log((seen[1] + 2) / (seen[0] + 2)).tolist()
+
+
+class Extractor:
+    """Learned tokens and boosted trees, fitted on different pages."""
+
+    def __init__(self, pages: list[Page]):
+        half = len(pages) // 2
+        self.tokens = learned_tokens(pages[:half])
+        self.trees = BoostedTrees(np.concatenate([p.features(self.tokens) for p in pages[half:]]),
+                                  np.concatenate([np.array(p.labels, float) for p in pages[half:]]), trees=60, depth=5)
+
+    def texts(self, pages: list[Page]) -> list[str]:
+        odds = self.trees.log_odds(np.concatenate([p.features(self.tokens) for p in pages]))
+        ends = np.cumsum([len(p.parent) for p in pages])[:-1]
+        return [p.main_text(o) for p, o in zip(pages, np.split(odds, ends))]
+
+
+def trained(pages: int = 1800, seed: int = 1) -> Extractor:
+    """An extractor fitted on random layouts."""
     layouts = Layouts(seed)
-    made = [Page(layouts.page()) for _ in range(pages)]
-    return BoostedTrees(np.concatenate([p.features() for p in made]),
-                        np.concatenate([np.array(p.labels, float) for p in made]))
+    return Extractor([Page(layouts.page()) for _ in range(pages)])
 
 
-def extract_text(pages: DataFrame, model: BoostedTrees, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+def extract_text(pages: DataFrame, model: Extractor, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The columns ``keep`` and the main ``text`` of every page's ``html``.
 
     Blocks of text are joined by line ends; inside them white space is one space and
@@ -190,10 +251,7 @@ def extract_text(pages: DataFrame, model: BoostedTrees, keep: tuple[str, ...] =
         for batch in batches:
             for low in range(0, batch.num_rows, 200):
                 part = batch.slice(low, 200)
-                read = [Page(source or "") for source in part["html"].to_pylist()]
-                odds = model.log_odds(np.concatenate([p.features() for p in read]))
-                ends = np.cumsum([len(p.parent) for p in read])[:-1]
-                texts = [p.main_text(o) for p, o in zip(read, np.split(odds, ends))]
+                texts = model.texts([Page(source or "") for source in part["html"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(texts, pa.string())], ["row", "text"])
 
     kept = F.struct(*keep).alias("row")

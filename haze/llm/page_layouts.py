@@ -2,7 +2,9 @@
 
 No web pages come with marked main text.  These layouts hold the parts that pages
 are built of, in many orders and spellings, around made-up words; the attribute
-``data-main`` marks what belongs to the article.
+``data-main`` marks what belongs to the article.  Each page names its elements in one
+way: by telling words, by words without meaning, by words of the wrong part, or not at
+all.  So the model cannot rely on names, nor on the tags made for each part.
 """
 
 from __future__ import annotations
@@ -19,13 +21,20 @@ AROUND = {
     "notice": (["div", "section"], ["cookie", "notice", "consent", "newsletter", "alert", "popup"]),
     "form": (["form", "div"], ["search", "subscribe", "login", "signup", "form"]),
     "comments": (["div", "section", "ul"], ["comments", "comment-list", "replies", "disqus", "discussion"]),
+    "main": (["article", "main", "div", "section"],
+             ["article", "content", "post", "entry", "story", "article-body", "text"]),
+    "frame": (["div"], ["wrapper", "page", "container", "layout", "has-sidebar header-fixed", "page top", "with-menu"]),
 }
-MAIN = (["article", "main", "div", "section"], ["article", "content", "post", "entry", "story", "article-body", "text"])
+NAMING = ("telling", "telling", "meaningless", "wrong", "none")
 
 
 class Layouts:
-    def __init__(self, seed: int = 1):
+    def __init__(self, seed: int = 1, naming: tuple[str, ...] = NAMING):
         self.random = random.Random(seed)
+        self.naming = naming
+
+    def chance(self, share: float) -> bool:
+        return self.random.random() < share
 
     def words(self, least: int, most: int) -> str:
         words = ["".join(self.random.choices("aeinorstlu", k=self.random.randint(1, 9)))
@@ -33,37 +42,53 @@ class Layouts:
                  for _ in range(self.random.randint(least, most))]
         return " ".join(words).capitalize() + self.random.choice([".", ".", ""])
 
-    def attributes(self, names: list[str], named: float) -> str:
-        if self.random.random() > named:
+    def attributes(self, part: str, named: float = 1.0) -> str:
+        if self.names == "none" or not self.chance(named):
             return ""
-        return f' {self.random.choice(["class", "class", "id"])}="{self.random.choice(names)}"'
+        if self.names == "meaningless":
+            name = self.invented.setdefault(part, f"{self.random.choice(['css-', 'x', 'block_'])}{self.random.getrandbits(24):x}")
+        else:
+            name = self.random.choice(AROUND[self.random.choice(list(AROUND)) if self.names == "wrong" else part][1])
+        return f' {self.random.choice(["class", "class", "id"])}="{name}"'
+
+    def tag(self, part: str) -> str:
+        tags = AROUND[part][0]
+        return self.random.choice(tags if self.telling_tags else [t for t in tags if t in ("div", "ul")])
+
+    def links(self, least: int, most: int) -> list[str]:
+        return [f'<a href="/x">{self.words(1, 4)}</a>' for _ in range(self.random.randint(least, most))]
 
-    def around(self, kind: str) -> str:
-        tags, names = AROUND[kind]
-        tag = self.random.choice(tags)
-        plain = tag in ("div", "section", "ul")
-        head = f"<{tag}{self.attributes(names, 1 if plain else 0.5)}>"
-        links = lambda n: "".join(f'<li><a href="/x">{self.words(1, 4)}</a></li>' for _ in range(n))
-        if kind == "menu":
-            items = links(self.random.randint(2, 12))
-            inside = items if tag == "ul" else f"<ul>{items}</ul>"
-        elif kind == "comments":
-            inside = "".join(self.random.choice(["<div class='comment'><p>{}</p></div>", "<li>{}</li>", "<p>{}</p>"])
-                             .format(self.words(2, 60)) for _ in range(self.random.randint(1, 8)))
-        elif kind == "form":
+    def around(self, part: str) -> str:
+        tag = self.tag(part)
+        head = f"<{tag}{self.attributes(part, 1 if tag in ('div', 'section', 'ul') else 0.5)}>"
+        if part == "menu":
+            links = self.links(2, 12)
+            items = "".join(f"<li>{a}</li>" for a in links)
+            inside = items if tag == "ul" else self.random.choice([f"<ul>{items}</ul>", " ".join(links), " | ".join(links)])
+        elif part == "comments":
+            shape = self.random.choice(["<div class='comment'><p>{}</p></div>", "<div><b>{who}</b><p>{}</p></div>",
+                                        "<div><p>{who}</p><p>{}</p></div>", "<li>{}</li>", "<p>{}</p>"])
+            if self.names != "telling":
+                shape = shape.replace(" class='comment'", self.attributes("comment") if self.names == "meaningless" else "")
+            inside = f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.5) + "".join(
+                shape.format(self.words(2, 60), who=self.words(1, 2)) for _ in range(self.random.randint(1, 8)))
+        elif part == "form":
             inside = f"<label>{self.words(1, 4)}</label><input name=q><button>{self.words(1, 2)}</button>"
-        elif kind == "sidebar":
-            inside = f"<h3>{self.words(1, 4)}</h3>" + self.random.choice(
-                [f"<ul>{links(self.random.randint(2, 9))}</ul>", f"<p>{self.words(5, 50)}</p>"])
+        elif part == "sidebar":
+            items = "".join(f"<li>{a}</li>" for a in self.links(2, 9))
+            inside = f"<h3>{self.words(1, 4)}</h3>" + self.random.choice([f"<ul>{items}</ul>", f"<p>{self.words(5, 50)}</p>"])
+        elif part == "header":
+            inside = self.random.choice(["<h1>{}</h1>", "<a href='/'>{}</a>", "<p>{}</p>", "{}"]).format(self.words(1, 6))
         else:
-            inside = self.random.choice(["{}", "<p>{}</p>", "{}<br>" + self.words(1, 12), "<span>{}</span>"]).format(
-                self.words(1, 30))
+            text = self.words(1, 30)
+            if part == "footer":
+                text = self.random.choice(["&copy; ", "&copy; 2020 ", ""]) + text + self.random.choice(
+                    ["", " &middot; " + " &middot; ".join(self.links(1, 4))])
+            inside = self.random.choice(["{}", "<p>{}</p>", "{}<br>" + self.words(1, 12), "<span>{}</span>"]).format(text)
         return f"{head}{inside}</{tag}>"
 
-    def article(self) -> str:
-        tags, names = MAIN
-        tag = self.random.choice(tags)
-        parts = [f"<h1 data-main>{self.words(2, 14)}</h1>"] if self.random.random() < 0.9 else []
+    def paragraphs(self) -> str:
+        parts = []
         for _ in range(self.random.choice([1, 2, 3, 5, 8, 13, 20])):
             kind = self.random.random()
             text = self.words(1, self.random.choice([3, 10, 40, 150, 400]))
@@ -77,16 +102,40 @@ class Layouts:
                     f"<li data-main>{self.words(1, 25)}</li>" for _ in range(self.random.randint(1, 6))) + "</ul>")
             elif kind < 0.97:
                 parts.append(f"<blockquote data-main>{text}</blockquote>")
-            else:
+            elif self.names == "telling" or self.telling_tags:
                 parts.append(self.around(self.random.choice(["advert", "notice", "sidebar", "form"])))
-        plain = tag in ("div", "section")
-        return f"<{tag} data-main{self.attributes(names, 0.8 if plain else 0.4)}>{''.join(parts)}</{tag}>"
+        return "".join(parts) or f"<p data-main>{self.words(10, 90)}</p>"
+
+    def article(self) -> str:
+        title = f"<h1 data-main>{self.words(2, 14)}</h1>" if self.chance(0.9) else ""
+        text = self.paragraphs()
+        if self.chance(0.1):
+            return title + text
+        tag = self.tag("main")
+        head = f"<{tag} data-main{self.attributes('main', 0.8 if tag in ('div', 'section') else 0.4)}>"
+        return f"{title}{head}{text}</{tag}>" if self.chance(0.15) else f"{head}{title}{text}</{tag}>"
 
     def page(self) -> str:
-        pick = lambda kinds: [self.around(k) for k in kinds if self.random.random() < 0.55]
-        body = (pick(["notice", "header", "menu", "form", "advert", "sidebar"]) + [self.article()]
-                + pick(["advert", "comments", "sidebar", "form", "footer", "notice"]))
-        text = "".join(body)
+        self.names, self.telling_tags, self.invented = self.random.choice(self.naming), self.chance(0.55), {}
+        pick = lambda parts: [self.around(p) for p in parts if self.chance(0.55)]
+        top, left = pick(["notice", "header", "menu"]), pick(["form", "advert", "sidebar", "menu"])
+        below, right = pick(["advert", "comments"]), pick(["sidebar", "form"])
+        bottom = pick(["footer", "notice"])
+        article = self.article() + ("".join(below) if self.chance(0.3) else "")
+        if below and article.endswith(below[-1]):
+            below = []
+        if self.chance(0.12):
+            cells = lambda parts: "".join(f"<td>{p}</td>" for p in parts)
+            text = "".join(f"<tr>{cells([p])}</tr>" for p in top)
+            text += f"<tr data-main>{cells(left)}<td data-main>{article}{''.join(below)}</td>{cells(right)}</tr>"
+            text = f"<table data-main>{text}{''.join(f'<tr>{cells([p])}</tr>' for p in bottom)}</table>"
+        else:
+            middle = "".join(left) + article + "".join(below + right)
+            if self.chance(0.3):
+                middle = f"<div data-main{self.attributes('frame', 0.6)}>{middle}</div>"
+            text = "".join(top) + middle + "".join(bottom)
         for _ in range(self.random.randint(0, 2)):
-            text = f"<div data-main{self.attributes(['wrapper', 'page', 'container', 'layout'], 0.5)}>{text}</div>"
-        return f"<html><head><title>{self.words(2, 9)}</title></head><body data-main>{text}</body></html>"
+            text = f"<div data-main{self.attributes('frame', 0.6)}>{text}</div>"
+        if self.chance(0.08):
+            text = f"<form data-main action='/'>{text}</form>"
+        return f"<html><head><title>{self.words(2, 9)}</title></head><body data-main{self.attributes('frame', 0.3)}>{text}</body></html>"
