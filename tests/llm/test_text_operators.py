@@ -230,3 +230,23 @@ def test_the_loss_mask_covers_what_assistants_said(spark):
         assert [tuple(t) for t in r.turns] == [t[1:] for t in said] and "".join(s.text for s in r["mask"]) == r.formatted
         counted = [s.text.replace("<~|", "<|").replace("<~~", "<~") for s in r["mask"] if s.counts]
         assert counted == [t[2] for t in said if t[1] == "assistant"]
+
+
+def test_shared_columns_are_counted_exactly_or_known_to_be_frequent(spark):
+    """Thirty sets hold column -1, two hold each column from 0 to 14, and each has one of its own."""
+    sets = spark.createDataFrame([(i, 3, [-1, i // 2, 100 + i]) for i in range(30)],
+                                 "set_key long, size long, least array<long>")
+    found = {(r.column, r.set_key): r.n for r in ngram_join.shared_cells(sets).collect()}
+    assert found == {(-1, i): ngram_join.OFTEN for i in range(30)} | {(i // 2, i): 2 for i in range(30)}
+    assert ngram_join.shared_cells(sets.limit(0)).count() == 0
+
+
+def test_the_bitmap_keeps_every_listed_text(spark):
+    keys = [0, 1, 7, 8, 32767, 32768, 32769, ngram_join.SLOTS - 1, -1, -ngram_join.SLOTS, 2**63 - 1, -2**63]
+    texts = spark.createDataFrame([(k, "listed") for k in keys] + [(k, "other") for k in range(100, 400)],
+                                  "row_key long, text string")
+    listed = texts.where("text = 'listed'").select("row_key")
+    kept = ngram_join.only_listed(texts, listed)
+    assert kept.columns == texts.columns
+    assert sorted(r.row_key for r in kept.collect()) == sorted(keys)
+    assert ngram_join.only_listed(texts, listed.limit(0)).count() == 0
