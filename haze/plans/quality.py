@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from haze.functions.clean import clean_number, is_finite, parse_date
+from haze.operators.joins import bounded_broadcast
 from haze.plans.inputs import load_star, load_wide
 from haze.plans.star import Star, repair_coordinates, site_tuples
 from haze.sources.daily import DailyColumns, data_columns
@@ -202,6 +203,8 @@ def missing_keys(star: Star) -> DataFrame:
     checks = star.fact.select("Fact_ID", "id_date", "id_wavelength", "id_site")
     for key, dim in dims:
         present = dim.select(F.col(key).alias(f"_{key}")).distinct().withColumn(f"_has_{key}", F.lit(True))
+        if key != "id_site":
+            present = bounded_broadcast(present)
         checks = checks.join(present, checks[key] == present[f"_{key}"], "left").drop(f"_{key}")
     cells = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(f"_has_{k}").isNull().alias("missing"))
                       for k, _ in dims])
