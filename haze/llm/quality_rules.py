@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from haze.llm.samples import labelled_sample
-from haze.llm.wordhash import BYTE_VALUES, Spans, Words, text_slices
+from haze.llm.steps import saved
+from haze.llm.wordhash import BYTE_VALUES, Spans, Words, lists, text_slices
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -23,6 +23,9 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 #: Ratios that one forest judges together: among many, a text that is unusual in one alone would not stand out.
 GROUPS = [[0, 1, 2], [3], [4], [5], [6]]
+N_RATIOS = 7
+TREES, TREE_ROWS = 200, 256
+SCORE_STEPS = 1 << 16
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -81,6 +84,22 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
     return (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED_PERCENT * counts[:, 0])
 
 
+def labelled_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids and ratios of the documents that pass the plain limits."""
+    for batch in batches:
+        for begin, end, data, offsets in text_slices(batch["text"]):
+            counts, ratios = statistics(data, offsets)
+            passed = ~base_failed(counts)
+            first = np.arange(passed.sum() + 1) * N_RATIOS
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].slice(begin, end - begin).filter(pa.array(passed)),
+                 lists(ratios[passed].ravel(), first, pa.float64())], ["doc_id", "ratios"])
+
+
+def matrix(ratios: pa.Array) -> np.ndarray:
+    return ratios.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_RATIOS)
+
+
 class IsolationForest:
     """Complete binary trees in arrays: split feature, split value, and the path length at each end."""
 
@@ -124,6 +143,10 @@ class IsolationForest:
             total += length[node]
         return 2.0 ** (-total / len(self.length) / max(self.usual, 1e-9))
 
+    def steps(self, rows: np.ndarray) -> np.ndarray:
+        """Scores as whole numbers up to ``SCORE_STEPS``, so that any number of documents has few different ones."""
+        return np.floor(self.scores(rows) * SCORE_STEPS).astype(np.int64)
+
 
 class QualityRules:
     """Fitted forests, each with its ratios and the highest score that a kept document may have."""
@@ -132,41 +155,50 @@ class QualityRules:
         self.forests = forests
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 4000, good_cost: float = 10) -> "QualityRules":
-        """Fit on at most ``max_rows`` labelled documents.
+    def fit(cls, docs: DataFrame, labels: DataFrame, good_cost: float = 10) -> "QualityRules":
+        """Fit on all labelled documents within the plain limits.
 
         The limits reject as many low-quality documents as possible, where a rejected
         good one costs ``good_cost`` times as much.  A forest that would reject none with
         profit is left out.  Without labels only the plain limits hold.
         """
-        rows = labelled_sample(docs, labels, "quality", max_rows).toArrow()
-        if not len(rows):
-            return cls([])
-        parts = [statistics(data, offsets) for chunk in rows["text"].chunks
-                 for _, _, data, offsets in text_slices(chunk)]
-        counts, ratios = (np.concatenate(x) for x in zip(*parts))
-        passed = ~base_failed(counts)
-        good = rows["label"].to_numpy()[passed] == 1
-        if not passed.any():
+        judged = labels.select("doc_id", F.col("quality").cast("int").alias("label")).dropna().groupBy("doc_id").agg(
+            (F.max("label") == 1).alias("good"))
+        texts = docs.select("doc_id", "text").dropna()
+        kind = texts.schema["doc_id"].dataType.simpleString()
+        rows = saved(texts.mapInArrow(labelled_ratios, f"doc_id {kind}, ratios array<double>").join(judged, "doc_id"),
+                     "rule-ratios")
+        # Every tree sees a few rows of its own, drawn from all documents.  Unusual rows stand apart only
+        # while they are few, so low quality is thinned out for the trees.
+        drawn = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "ratios")
+        good = drawn.where("good").select("ratios").limit(TREES * TREE_ROWS).toArrow()
+        low = drawn.where("not good").select("ratios").limit(max(8, int(len(good) * LOW_SHARE))).toArrow()
+        seen = np.concatenate([matrix(chunk) for part in (good, low) for chunk in part["ratios"].chunks]
+                              or [np.zeros((0, N_RATIOS))])
+        if not len(seen):
             return cls([])
-        # Unusual rows stand apart only while they are few, so low quality is thinned out for the trees.
-        few = np.cumsum(~good) <= max(8, good.sum() * LOW_SHARE)
-        ratios, forests, left = ratios[passed], [], np.arange(len(good))
-        for group in GROUPS:
-            forest = IsolationForest(ratios[good | few][:, group], trees=200 if len(group) > 1 else 50)
-            scores = forest.scores(ratios[left][:, group])
-            order = np.argsort(-scores)
-            gain = np.cumsum(np.where(good[left][order], -good_cost, 1.0))
-            last = np.append(scores[order][1:] < scores[order][:-1], True)
-            gain[~last] = -np.inf
-            best = int(np.argmax(gain))
-            if gain[best] <= 0:
+        trees = [IsolationForest(seen[:, group], trees=TREES if len(group) > 1 else 50) for group in GROUPS]
+
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ratios = matrix(batch["ratios"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["good"], *[pa.array(forest.steps(ratios[:, group])) for group, forest in zip(GROUPS, trees)]],
+                    ["good", *[f"s{i}" for i in range(len(GROUPS))]])
+
+        left = saved(rows.select("good", "ratios").mapInArrow(
+            scored, "good boolean, " + ", ".join(f"s{i} long" for i in range(len(GROUPS)))), "rule-scores")
+        forests = []
+        for i, (group, forest) in enumerate(zip(GROUPS, trees)):
+            gains = left.groupBy(f"s{i}").agg(F.sum(F.when(F.col("good"), -good_cost).otherwise(1.0)).alias("gain"))
+            found = sorted(map(tuple, gains.collect()), reverse=True)
+            total = np.cumsum([gain for _, gain in found])
+            if not len(total) or total.max() <= 0:
                 continue
-            below = scores[order][best + 1] if best + 1 < len(order) else 0.0
-            forests.append((group, forest, float(scores[order][best] + below) / 2))
-            left = left[scores <= forests[-1][2]]
-            if not len(left):
-                break
+            best = int(np.argmax(total))
+            below = found[best + 1][0] if best + 1 < len(found) else 0
+            forests.append((group, forest, (found[best][0] + below) / 2))
+            left = left.where(F.col(f"s{i}") <= forests[-1][2])
         return cls(forests)
 
     def apply(self, docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -188,7 +220,7 @@ class QualityRules:
                 failed = base_failed(counts)
                 kept = ~failed
                 for group, forest, limit in self.forests:
-                    kept[kept] = forest.scores(ratios[kept][:, group]) <= limit
+                    kept[kept] = forest.steps(ratios[kept][:, group]) <= limit
                 yield pa.RecordBatch.from_arrays(
                     [batch["row"].slice(begin, end - begin), *map(pa.array, counts.T.copy()), pa.array(failed),
                      pa.array(kept)], ["row", *COUNTS, "base_failed", "kept"])

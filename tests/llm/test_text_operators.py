@@ -250,3 +250,12 @@ def test_the_bitmap_keeps_every_listed_text(spark):
     assert kept.columns == texts.columns
     assert sorted(r.row_key for r in kept.collect()) == sorted(keys)
     assert ngram_join.only_listed(texts, listed.limit(0)).count() == 0
+
+
+def test_quality_limits_come_from_all_labelled_documents(spark):
+    """Made-up texts; the few that are full of marks are bad among the first 4,000 in hash order, good among the others."""
+    ids = [r.id for r in spark.range(10_000).orderBy(F.xxhash64("id")).collect()]
+    words = [f"word{i}" for i in range(60)]
+    rows = [(i, " ".join(w + "#!?" * (n % 50 == 0) for w in words), int(n % 50 != 0 or n >= 4000)) for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
+    assert QualityRules.fit(docs, docs).apply(docs).where("not kept").count() == 0
