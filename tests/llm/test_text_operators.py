@@ -259,3 +259,14 @@ def test_quality_limits_come_from_all_labelled_documents(spark):
     rows = [(i, " ".join(w + "#!?" * (n % 50 == 0) for w in words), int(n % 50 != 0 or n >= 4000)) for n, i in enumerate(ids)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
     assert QualityRules.fit(docs, docs).apply(docs).where("not kept").count() == 0
+
+
+def test_a_common_phrase_makes_no_candidates(spark):
+    """Made-up texts that share the start of a sentence and nothing else."""
+    rows = [(i, "one of the most " + " ".join(f"w{i}x{j}" for j in range(8))) for i in range(200)]
+    texts = spark.createDataFrame(rows, "row_key long, text string")
+    frequent = ngram_join.frequent_shingles(texts, 3)
+    assert len(frequent) == 2
+    sets = texts.mapInArrow(ngram_join.signatures(3, 90, frequent),
+                            "row_key long, set_key long, size long, least array<long>")
+    assert ngram_join.candidate_links(sets, 90).count() == 0
