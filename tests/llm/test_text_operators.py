@@ -3,8 +3,10 @@
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +272,13 @@ def test_a_common_phrase_makes_no_candidates(spark):
     sets = texts.mapInArrow(ngram_join.signatures(3, 90, frequent),
                             "row_key long, set_key long, size long, least array<long>")
     assert ngram_join.candidate_links(sets, 90).count() == 0
+
+
+def test_a_block_is_hashed_in_slices():
+    """Made-up texts of 7 MB in all take little more memory than their shingles."""
+    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(900)) for i in range(1000)])
+    tracemalloc.start()
+    keys, roots = ngram_join.product_links(np.arange(1000), texts, 3, 90)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (keys == roots).all() and peak < 200 << 20
