@@ -11,6 +11,8 @@ the model then labels every reading without an exponent.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from haze.functions.classify import particle_type
 from haze.functions.clean import clean_number, column_types, is_finite, parse_date
 from haze.plans.inputs import load_wide
+from haze.session import stored
 from haze.sources.daily import DailyColumns, band_columns
 
 FEATURES = ["slope", "log_mean_aod", "n_bands", "water", "water_missing"]
@@ -31,26 +34,26 @@ FEATURES = ["slope", "log_mean_aod", "n_bands", "water", "water_missing"]
 def spectral_features(wide: DataFrame, cols: DailyColumns = DailyColumns()) -> DataFrame:
     """Per wide row: identifiers, label (if any) and spectral features over valid bands."""
     types = column_types(wide)
-    pts = F.array(*[F.struct(F.lit(math.log(wl)).alias("x"), clean_number(types, name).alias("v"))
-                    for _, name, wl in band_columns(list(types))])
-    good = F.filter(pts, lambda p: is_finite(p["v"]) & (p["v"] > 0))
+    bands = [(f"_v{pos}", f"_y{pos}", name, math.log(wl)) for pos, name, wl in band_columns(list(types))]
+    total = lambda cells: reduce(add, [F.coalesce(c, F.lit(0.0)) for c in cells], F.lit(0.0))
     ae = clean_number(wide, cols.ae)
     water = clean_number(wide, cols.water)
     df = wide.select(F.col(cols.site).alias("AERONET_Site"), parse_date(F.col(cols.date)).alias("Date"),
                      F.col(cols.instrument).alias("AERONET_Instrument_Number"),
                      F.when(is_finite(ae), particle_type(ae)).alias("label_text"),
-                     F.transform(good, lambda p: F.struct(p["x"].alias("x"), F.log(p["v"]).alias("y"))).alias("xy"),
-                     F.aggregate(good, F.lit(0.0), lambda a, p: a + p["v"]).alias("_sum"),
-                     F.when(is_finite(water), water).alias("_water"))
-    df = df.withColumn("n_bands", F.size("xy"))
-    n = F.nullif(F.col("n_bands").cast("double"), F.lit(0.0))
-    df = df.withColumns({"_mx": F.aggregate("xy", F.lit(0.0), lambda a, p: a + p["x"]) / n,
-                         "_my": F.aggregate("xy", F.lit(0.0), lambda a, p: a + p["y"]) / n})
-    sxy = F.aggregate("xy", F.lit(0.0), lambda a, p: a + (p["x"] - F.col("_mx")) * (p["y"] - F.col("_my")))
-    sxx = F.aggregate("xy", F.lit(0.0), lambda a, p: a + (p["x"] - F.col("_mx")) * (p["x"] - F.col("_mx")))
+                     F.when(is_finite(water), water).alias("_water"),
+                     *[clean_number(types, name).alias(v) for v, _, name, _ in bands])
+    df = df.withColumns({v: F.when(is_finite(F.col(v)) & (F.col(v) > 0), F.col(v)) for v, *_ in bands})
+    df = df.withColumns({y: F.log(v) for v, y, *_ in bands})
+    df = df.withColumn("_n", F.nullif(total(F.when(F.col(v).isNotNull(), 1.0) for v, *_ in bands), F.lit(0.0)))
+    df = df.withColumns({"_mx": total(F.when(F.col(v).isNotNull(), x) for v, _, _, x in bands) / F.col("_n"),
+                         "_my": total(F.col(y) for _, y, *_ in bands) / F.col("_n")})
+    # A missing band has a null y and adds nothing to either sum.
+    from_mean = [(F.when(F.col(y).isNotNull(), F.lit(x) - F.col("_mx")), F.col(y) - F.col("_my")) for _, y, _, x in bands]
     return df.select("AERONET_Site", "Date", "AERONET_Instrument_Number", "label_text",
-                     F.try_divide(sxy, sxx).alias("slope"), F.log(F.col("_sum") / n).alias("log_mean_aod"),
-                     n.alias("n_bands"), F.coalesce(F.col("_water"), F.lit(0.0)).alias("water"),
+                     F.try_divide(total(x * y for x, y in from_mean), total(x * x for x, _ in from_mean)).alias("slope"),
+                     F.log(total(F.col(v) for v, *_ in bands) / F.col("_n")).alias("log_mean_aod"),
+                     F.col("_n").alias("n_bands"), F.coalesce(F.col("_water"), F.lit(0.0)).alias("water"),
                      F.col("_water").isNull().cast("double").alias("water_missing"))
 
 
@@ -87,7 +90,11 @@ def predict_particle_type(model: PipelineModel, features: DataFrame) -> DataFram
 
 
 def predict_missing_types(features: DataFrame) -> DataFrame:
-    """Learn from the labelled readings and label the others; fewer than two bands give a null type."""
+    """Learn from the labelled readings and label the others; fewer than two bands give a null type.
+
+    The features are stored first: training, scoring and prediction read them many times.
+    """
+    features = stored(features, "spectral-features")
     fits = F.col("slope").isNotNull()
     model, _ = train_particle_model(features.where(fits))
     unlabelled = features.where(F.col("label_text").isNull())
