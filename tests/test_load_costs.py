@@ -3,10 +3,20 @@
 from pyspark.sql import functions as F
 
 from haze.plans.classifier import spectral_features
-from haze.plans.inputs import load_wide
+from haze.plans.inputs import load_star, load_wide
+from haze.plans.warehouse import write_star
+from haze.session import scratch_path
 
 
 def test_features_have_no_nested_loops(spark, small_dir):
     """A filter on the slope repeats its expression, which once held a loop over all bands for each band."""
     features = spectral_features(load_wide(spark, small_dir, with_order=False)).where(F.col("slope").isNotNull())
     assert "lambdafunction" not in features._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_load_keeps_no_facts(spark, small_dir):
+    star = load_star(spark, small_dir, with_shapes=False)
+    out = scratch_path(spark, "wh_lean")
+    write_star(spark, star, out)
+    assert not star.fact.is_cached
+    assert spark.read.parquet(f"{out}/fact_aod").count() == star.facts.count()
