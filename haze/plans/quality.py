@@ -233,7 +233,8 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     number = F.col(key).cast("bigint")
     ranges = df.where(number.isNotNull()).groupBy(F.bitmap_bucket_number(number).alias("_range")).agg(
         F.count("*").alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("marks"))
-    crowded = ranges.where("n > marks").select("_range")
+    # There is one range for 32,768 keys, and without a crowded one the keys are not read again.
+    crowded = F.broadcast(ranges.where("n > marks").select("_range"))
     suspects = df.select(key, F.bitmap_bucket_number(number).alias("_range")).join(crowded, "_range", "left_semi")
     return suspects.groupBy(key).count().where("count > 1")
 
