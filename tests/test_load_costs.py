@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from haze.plans.classifier import spectral_features
 from haze.plans.inputs import load_star, load_wide
-from haze.plans.warehouse import write_star
+from haze.plans.warehouse import export_fact_by_year, write_star
 from haze.session import scratch_path
 
 
@@ -20,3 +20,12 @@ def test_load_keeps_no_facts(spark, small_dir):
     write_star(spark, star, out)
     assert not star.fact.is_cached
     assert spark.read.parquet(f"{out}/fact_aod").count() == star.facts.count()
+
+
+def test_export_moves_wide_rows(spark, small_dir):
+    star = load_star(spark, small_dir, with_shapes=False)
+    expected = star.facts.count()
+    star.fact = None
+    out = scratch_path(spark, "years_lean")
+    export_fact_by_year(star, out)
+    assert spark.read.parquet(out).count() == expected
