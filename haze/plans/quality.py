@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from functools import reduce
+from operator import add
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -188,11 +190,15 @@ def site_day_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sites_without_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Site rows no boundary contains or touches, with their fact counts."""
+    """Site rows no boundary contains or touches, with their fact counts.
+
+    Every valid reading of a name is one fact of each of its site rows, so readings are counted by name.
+    """
     star = load_star(spark, base_dir)
     nowhere = star.dim_site.where(F.col("Country").isNull()).select("id_site", "AERONET_Site", "Latitude", "Longitude")
-    counts = star.facts.groupBy("id_site").agg(F.count("*").alias("n_facts"))
-    return nowhere.join(counts, "id_site", "left").select(
+    valid = reduce(add, [F.col("values")[i].isNotNull().cast("int") for i in range(len(star.bands))])
+    counts = star.readings.groupBy(F.col("AERONET_Site").alias("_site")).agg(F.sum(valid).alias("n_facts"))
+    return nowhere.join(counts, F.col("AERONET_Site").eqNullSafe(F.col("_site")), "left").select(
         "id_site", "AERONET_Site", "Latitude", "Longitude",
         F.coalesce("n_facts", F.lit(0)).cast("bigint").alias("n_facts"))
 

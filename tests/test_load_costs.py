@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from haze.plans.classifier import spectral_features
 from haze.plans.inputs import load_star, load_wide
+from haze.plans.quality import sites_without_country
 from haze.plans.warehouse import export_fact_by_year, write_star
 from haze.session import scratch_path
 
@@ -29,3 +30,11 @@ def test_export_moves_wide_rows(spark, small_dir):
     out = scratch_path(spark, "years_lean")
     export_fact_by_year(star, out)
     assert spark.read.parquet(out).count() == expected
+
+
+def test_sites_without_country_count_readings_by_name(spark, small_dir):
+    found = sites_without_country(spark, small_dir)
+    assert "id_wavelength" not in found._jdf.queryExecution().optimizedPlan().toString()
+    facts = {r.id_site: r["count"] for r in load_star(spark, small_dir).facts.groupBy("id_site").count().collect()}
+    assert {r.id_site: r.n_facts for r in found.collect()} == {
+        r.id_site: facts.get(r.id_site, 0) for r in found.select("id_site").collect()}
