@@ -1,7 +1,7 @@
 """Byte-pair encoding of whole texts with a given vocabulary, and decoding back.
 
 White space always ends a token, so texts are encoded piece by piece and each
-distinct piece only once a task.  Long unsplit pieces form a tree: leaves are
+distinct piece mostly only once a process.  Long unsplit pieces form a tree: leaves are
 encoded in one parallel batch, then neighbours are joined by re-encoding a
 growing window around the seam until it agrees with both sides.
 """
@@ -12,14 +12,15 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 LEAF_CHARS = 256
-#: Pieces that a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Pieces that a process remembers before it starts anew.
+REMEMBERED = 150_000
 
 
 class TreeEncoder:
@@ -122,6 +123,12 @@ class Pieces:
             self.tokens[piece] = " ".join([names[i] for i in ids])
 
 
+@lru_cache(maxsize=1)
+def known_pieces(spec_text: str) -> Pieces:
+    """The pieces of this process for a tokenizer: built once, since every task would leave some of its memory behind."""
+    return Pieces(spec_text)
+
+
 def spaced(pieces: list[str], names: dict[str, str]) -> str:
     """The names of ``pieces`` joined by single spaces; pieces without tokens leave none."""
     text = " ".join(map(names.__getitem__, pieces))
@@ -138,7 +145,7 @@ def encode_decode(docs: DataFrame, tokenizer_json: str, keep: tuple[str, ...] =
     give equal results and an empty table gives an empty one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Pieces(tokenizer_json)
+        known = known_pieces(tokenizer_json)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
