@@ -282,3 +282,13 @@ def test_a_block_is_hashed_in_slices():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (keys == roots).all() and peak < 200 << 20
+
+
+def test_very_long_texts_are_compared_exactly():
+    """Made-up texts of 675,009 and 750,010 shingles, exactly nine tenths of which are common."""
+    words = [f"{i:x}" for i in range(750_012)]
+    texts = pa.array([" ".join(words), " ".join(words[:675_011]), " ".join(words[:675_010])])
+    keys, roots = ngram_join.product_links(np.arange(2), texts.slice(0, 2), 3, 90)
+    assert roots.tolist() == [0, 0]
+    keys, roots = ngram_join.product_links(np.arange(2), texts.take([0, 2]), 3, 90)
+    assert roots.tolist() == [0, 1]
